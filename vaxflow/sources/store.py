@@ -1,0 +1,119 @@
+"""A folder of Parquet tables with a commit log.
+
+Every write goes to a new folder and becomes visible only when a row naming
+it is appended to the ``_commits`` log.  A reader sees, per table, the
+latest committed snapshot plus any committed deltas after it.  This gives
+the load and merge jobs what they need without deleting anything:
+
+* a rerun or a second save replaces a table (the newer snapshot wins);
+* a job that stops part way leaves only uncommitted folders, which readers
+  never see, so a restart can tell finished tables from partial ones;
+* merges append small delta folders instead of rewriting the table, and a
+  reader folds them in with an idempotent aggregation.
+
+Folders written by Spark are committed by Spark's output committer first,
+so a committed folder is always complete.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("table", T.StringType()),
+    T.StructField("version", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("committed_at", T.TimestampNTZType()),
+])
+
+
+def _version() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+class TableStore:
+    """Parquet tables under ``root`` with snapshot and delta commits."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log_path = os.path.join(self.root, "_commits")
+
+    # -- commit log ------------------------------------------------------
+    def commits(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
+        except Exception:
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def _commit(self, table: str, version: str, kind: str, path: str, rows: int) -> None:
+        row = (table, version, kind, path, int(rows), dt.datetime.now())
+        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def snapshots(self) -> DataFrame:
+        """Latest committed snapshot per table: table, version, path, rows."""
+        w = Window.partitionBy("table").orderBy(F.col("version").desc())
+        return (self.commits().filter(F.col("kind") == "snapshot")
+                .withColumn("_rn", F.row_number().over(w))
+                .filter("_rn = 1").drop("_rn", "kind"))
+
+    def _table_commits(self, table: str) -> list:
+        # The log holds a handful of rows per table; reading it to the driver
+        # is a metadata lookup, not data movement.
+        return (self.commits().filter(F.col("table") == table)
+                .select("version", "kind", "path", "rows").orderBy("version").collect())
+
+    # -- writes ----------------------------------------------------------
+    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
+        """Write ``df`` as the table's new snapshot; returns the rows written."""
+        version = _version()
+        path = os.path.join(self.root, table, f"v-{version}")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        rows = self.spark.read.parquet(path).count()
+        self._commit(table, version, "snapshot", path, rows)
+        return rows
+
+    def append_delta(self, table: str, df: DataFrame) -> int:
+        """Add ``df`` as a delta of the table; returns its rows."""
+        version = _version()
+        path = os.path.join(self.root, table, f"d-{version}")
+        df.write.mode("errorifexists").parquet(path)
+        rows = self.spark.read.parquet(path).count()
+        self._commit(table, version, "delta", path, rows)
+        return rows
+
+    # -- reads -----------------------------------------------------------
+    def has(self, table: str) -> bool:
+        return any(c.kind == "snapshot" for c in self._table_commits(table))
+
+    def read(self, table: str) -> DataFrame:
+        """The latest snapshot of ``table``."""
+        snaps = [c for c in self._table_commits(table) if c.kind == "snapshot"]
+        if not snaps:
+            raise KeyError(f"table {table!r} has no committed snapshot under {self.root}")
+        return self.spark.read.parquet(snaps[-1].path)
+
+    def read_with_deltas(self, table: str, schema: T.StructType) -> DataFrame:
+        """The latest snapshot (if any) unioned with every later delta."""
+        commits = self._table_commits(table)
+        snap_version = ""
+        paths = []
+        for c in commits:
+            if c.kind == "snapshot":
+                snap_version, paths = c.version, [c.path]
+        paths += [c.path for c in commits if c.kind == "delta" and c.version > snap_version]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
