@@ -159,3 +159,44 @@ def rename_to_clean_schema(spark: SparkSession, base: str) -> DataFrame:
     """
     schemas = {name: read_raw(spark, base, name, check=True).schema for name in RAW_TABLES}
     return spark.createDataFrame(clean_schema_rows(schemas), CLEAN_SCHEMA_OUTPUT)
+
+
+# -- DuckDB statements of the cleaning steps --------------------------------------
+
+# Diagnosis rows with the raw date cell repaired (same rules as repair_date_text).
+DIAGNOSIS_DATE_REPAIR_SQL = r"""
+SELECT patient, symptom, date AS raw_date,
+  CASE
+    WHEN regexp_matches(date, '^(\d{4})-(\d{2})-(\d{2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$')
+         AND TRY_CAST(substr(date, 1, 4) AS INTEGER) >= 1
+         AND TRY_CAST(substr(date, 6, 2) AS INTEGER) BETWEEN 1 AND 12
+         AND TRY_CAST(substr(date, 9, 2) AS INTEGER) >= 1
+    THEN make_date(TRY_CAST(substr(date, 1, 4) AS INTEGER), TRY_CAST(substr(date, 6, 2) AS INTEGER),
+                   least(TRY_CAST(substr(date, 9, 2) AS INTEGER),
+                         day(last_day(make_date(TRY_CAST(substr(date, 1, 4) AS INTEGER),
+                                                TRY_CAST(substr(date, 6, 2) AS INTEGER), 1)))))
+    WHEN regexp_matches(date, '^\d{1,7}$') AND TRY_CAST(date AS INTEGER) <= 2958463
+    THEN CAST(DATE '1900-01-01' + TRY_CAST(date AS INTEGER) AS DATE)
+  END AS date
+FROM diagnosis
+"""
+
+# Shift ids by first appearance of (station, weekday) in the roster's row order.
+SHIFT_DIMENSION_SQL = """
+WITH r AS (SELECT station, weekday, row_number() OVER () AS pos FROM shifts),
+     f AS (SELECT station, weekday, min(pos) AS first_pos FROM r GROUP BY station, weekday)
+SELECT station, weekday, CAST(row_number() OVER (ORDER BY first_pos) - 1 AS INTEGER) AS shiftid FROM f
+"""
+
+SHIFT_BRIDGE_SQL = f"""
+WITH d AS ({SHIFT_DIMENSION_SQL})
+SELECT r.worker AS staff, d.shiftid
+FROM shifts r LEFT JOIN d ON r.station IS NOT DISTINCT FROM d.station AND r.weekday = d.weekday
+"""
+
+EVENT_SHIFT_LOOKUP_SQL = f"""
+WITH d AS ({SHIFT_DIMENSION_SQL})
+SELECT CAST(v.date AS DATE) AS date, v.location AS station, v.batchid, d.shiftid
+FROM vaccinations v LEFT JOIN d
+  ON v.location IS NOT DISTINCT FROM d.station AND dayname(v.date) = d.weekday
+"""

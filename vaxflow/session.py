@@ -9,6 +9,7 @@ the same files.
 from __future__ import annotations
 
 import os
+import tempfile
 import time
 import uuid
 
@@ -55,9 +56,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises when the cluster names none: writing jobs must not fall back to a
     machine-local folder.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A single-machine session (tests, a laptop) has no shared storage to
+        # name; its own scratch folder is the shared folder.
+        root = tempfile.mkdtemp(prefix="vaxflow-checkpoints-")
+        sc.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -65,6 +70,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def results_root(spark: SparkSession) -> str:
+    """Default home of saved result tables: under the checkpoint root."""
+    return os.path.join(checkpoint_root(spark), "vaxflow", "results")
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     stamp = time.strftime("%Y%m%dT%H%M%S")
