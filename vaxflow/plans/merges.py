@@ -10,7 +10,6 @@ into a new snapshot when they pile up.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from pyspark.sql import types as T
 
 from vaxflow.functions.dates import calendar_date
 from vaxflow.operators.windows import latest_per_key
-from vaxflow.session import checkpoint_root
+from vaxflow.session import new_run_folder
 from vaxflow.sources.raw import read_raw
 from vaxflow.sources.store import TableStore
 
@@ -35,7 +34,9 @@ DOSE_RECORD_SCHEMA = T.StructType([
 
 
 def _default_root(spark: SparkSession, name: str) -> str:
-    return os.path.join(checkpoint_root(spark), "vaxflow", name)
+    """A fresh table when the caller names none; pass ``out`` to keep merging
+    into the same stored table across runs."""
+    return new_run_folder(spark, name)
 
 
 # -- batch locations ---------------------------------------------------------------------
