@@ -55,21 +55,30 @@ def build_shift_dimension(roster_in_file_order: DataFrame) -> DataFrame:
     return sequence_id(firsts, F.col("_first"), name="shiftid").select("station", "weekday", "shiftid")
 
 
+def checked_shifts(shifts: DataFrame) -> DataFrame:
+    """The shift dimension, marked for broadcast when its size allows.
+
+    The dimension holds one row per station and weekday spelling, so it is
+    small; the check keeps that promise honest on unexpected data."""
+    return small_side(shifts)
+
+
 def _match_shift(df: DataFrame, shifts: DataFrame, station: str, weekday) -> DataFrame:
-    dim = small_side(shifts.select(F.col("station").alias("_s_station"),
-                                   F.col("weekday").alias("_s_weekday"), "shiftid"))
+    dim = shifts.select(F.col("station").alias("_s_station"), F.col("weekday").alias("_s_weekday"), "shiftid")
     cond = F.col(station).eqNullSafe(F.col("_s_station")) & weekday.eqNullSafe(F.col("_s_weekday"))
     return df.join(dim, cond, "left").drop("_s_station", "_s_weekday")
 
 
 def build_workon(roster: DataFrame, shifts: DataFrame) -> DataFrame:
-    """One (staff, shiftid) row per roster row, repeats kept."""
+    """One (staff, shiftid) row per roster row, repeats kept.  ``shifts``
+    should come from ``checked_shifts``."""
     return (_match_shift(roster, shifts, "station", F.col("weekday"))
             .select(F.col("worker").alias("staff"), F.col("shiftid").cast("int")))
 
 
 def build_events(vaccinations: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Vaccination events with the shift id of their station and weekday, or NULL."""
+    """Vaccination events with the shift id of their station and weekday, or
+    NULL.  ``shifts`` should come from ``checked_shifts``."""
     ev = vaccinations.select(calendar_date("date").alias("date"), F.col("location").alias("station"), "batchid")
     return (_match_shift(ev, shifts, "station", weekday_name("date"))
             .select("date", "station", "batchid", F.col("shiftid").cast("int")))
@@ -84,13 +93,13 @@ def shift_dimension(spark: SparkSession, base: str) -> DataFrame:
 def shift_bridge(spark: SparkSession, base: str) -> DataFrame:
     """The workon table: each roster row's worker with its shift id."""
     c = Campaign(spark, base)
-    return build_workon(c["shifts"], build_shift_dimension(c.roster_in_file_order()))
+    return build_workon(c["shifts"], checked_shifts(build_shift_dimension(c.roster_in_file_order())))
 
 
 def event_shift_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Each vaccination event with the shift id of its station on its weekday."""
     c = Campaign(spark, base)
-    return build_events(c["vaccinations"], build_shift_dimension(c.roster_in_file_order()))
+    return build_events(c["vaccinations"], checked_shifts(build_shift_dimension(c.roster_in_file_order())))
 
 
 # -- clean schema --------------------------------------------------------------
@@ -108,7 +117,7 @@ def _clean_select(table: str, df: DataFrame) -> DataFrame:
 
 def clean_tables(c: Campaign) -> dict[str, DataFrame]:
     """The thirteen clean tables as lazy plans over the raw ones."""
-    shifts = build_shift_dimension(c.roster_in_file_order())
+    shifts = checked_shifts(build_shift_dimension(c.roster_in_file_order()))
     out: dict[str, DataFrame] = {}
     for name in RAW_TABLES:
         if name in ("shifts", "vaccinations", "diagnosis"):

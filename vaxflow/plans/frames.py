@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from vaxflow.functions.dates import calendar_date
 from vaxflow.operators.windows import latest_per_key
-from vaxflow.plans.clean import build_events, build_shift_dimension, build_workon, repair_diagnosis
+from vaxflow.plans.clean import (
+    build_events, build_shift_dimension, build_workon, checked_shifts, repair_diagnosis,
+)
 from vaxflow.sources.raw import Campaign
 
 
@@ -32,7 +34,7 @@ def plain_events(c: Campaign) -> DataFrame:
 
 def shift_frames(c: Campaign) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(shifts, workon, events with shiftid)."""
-    shifts = build_shift_dimension(c.roster_in_file_order())
+    shifts = checked_shifts(build_shift_dimension(c.roster_in_file_order()))
     return shifts, build_workon(c["shifts"], shifts), build_events(c["vaccinations"], shifts)
 
 
