@@ -23,6 +23,7 @@ def test_matches_sql(spark, request, scale, fn, sql):
 
 
 def test_repair_date_text(spark):
+    # Made-up raw cells: impossible days, a day number, date-time text, junk.
     cells = ["2021-02-29", "2020-02-29", "44237", "2021-04-31", "2021-05-03 00:00:00", "",
              "n/a", None, "2021-13-01", "2021-00-10", "99999999", " 2021-05-03"]
     df = spark.createDataFrame([(c,) for c in cells], "d string")
@@ -44,6 +45,8 @@ def test_weekday_name(spark):
 
 
 def test_shift_ids_follow_first_appearance(spark):
+    # A made-up roster in file order, with a repeat, a NULL station and a
+    # lower-case weekday in a second file.
     roster = spark.createDataFrame(
         [("Y", "Monday", "a", "f1", 0), ("X", "Monday", "b", "f1", 1), ("Y", "Monday", "c", "f1", 2),
          (None, "Monday", "d", "f1", 3), ("X", "monday", "e", "f2", 0)],

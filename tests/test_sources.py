@@ -33,6 +33,7 @@ def test_workbook_ingest_fails_on_missing_table(spark, small):
 
 def test_workbook_ingest_fails_on_wrong_type(spark, small):
     base = _copy_tables(small, [t for t in RAW_TABLES if t != "vaccinetype"])
+    # A made-up vaccine type row whose dose count is text instead of a number.
     spark.createDataFrame([("V01", "x", "two", 1, 2)], "id string, name string, doses string, tempmin int, tempmax int") \
         .coalesce(1).write.parquet(os.path.join(base, "vaccinetype.parquet"))
     with pytest.raises(RawSchemaError, match="vaccinetype"):
