@@ -120,3 +120,14 @@ def test_frequency_labels(spark):
     df = spark.createDataFrame([(10.0,), (5.0,), (4.99,), (0.0,), (None,)], "r double")
     assert [r[0] for r in df.select(frequency_label("r")).collect()] == \
         ["very common", "common", "rare", None, None]
+
+
+def test_salted_join_equals_plain_join(spark):
+    from vaxflow.operators.joins import salted_join
+    # Made-up rows: key "hot" holds most of the left side, and one key is NULL.
+    left = spark.createDataFrame([("hot", i) for i in range(200)] + [("cold", 1), ("cold", 1), (None, 2)],
+                                 "k string, v int")
+    right = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("cold", "c"), (None, "d")], "rk string, w string")
+    got = salted_join(left, right, "k", "rk", buckets=8, hot_share=0.1)
+    plain = left.join(right, left.k == right.rk)
+    assert canonical(got.collect()) == canonical(plain.collect())
