@@ -32,10 +32,12 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from vaxflow.llm.tables import read_table
-from vaxflow.llm.wordhash import Words, chunks, find_words
+from vaxflow.llm.wordhash import Words, chunks, find_words, flat_bytes
 
-SEED = 6
-CHUNK_BYTES = 8 << 20
+SEED = 4
+CHUNK_BYTES = 4 << 20
+#: Packed text is most of what this job shuffles, so it is worth a slower level.
+PACKING_LEVEL = 7
 #: Text a bucket should get, and the bounds of the sample of frequent runs.
 BUCKET_BYTES = 8 << 20
 SAMPLED_DOCUMENTS = 10_000
@@ -45,7 +47,7 @@ _LATE = np.uint64(1 << 63)
 
 def _pack(*parts) -> bytes:
     raw = pickle.dumps(parts, protocol=5)
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", PACKING_LEVEL).compress(raw, asbytes=True)
 
 
 def _unpack(packed: bytes) -> tuple:
@@ -91,7 +93,7 @@ def _send(docs: DataFrame, span: int, buckets: int, frequent: np.ndarray) -> Dat
             by_order = sorted(range(len(names)), key=lambda i: _order(*names[i]))
             names = [names[i] for i in by_order]
             # In this order, an earlier window stands further ahead.
-            _, data, offsets = next(chunks(iter([rows.take(pa.array(by_order, pa.int64()))]), "text", 1 << 62))
+            data, offsets = flat_bytes(rows.column(1).take(pa.array(by_order, pa.int64())))
             words = find_words(data, offsets)
             hashes = words.hashes()
             windows, counts = words.shingles(hashes, span)
@@ -133,6 +135,27 @@ def _send(docs: DataFrame, span: int, buckets: int, frequent: np.ndarray) -> Dat
     return docs.select("doc_id", "text", "text_key").mapInArrow(run, schema)
 
 
+def _hash_windows(texts: list[bytes], lengths: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Window hashes of super-k-mers, a bounded amount of text at a time.
+
+    ``texts`` holds the super-k-mers one per line; ``lengths`` is that of each.
+    """
+    hashes, counts, held, size, at = [], [], [], 0, 0
+    for i, text in enumerate(texts):
+        held.append(text)
+        size += len(text) + 1
+        if size < CHUNK_BYTES and i + 1 < len(texts):
+            continue
+        ends = np.cumsum(lengths[at:at + size].astype(np.int64) + 1)
+        ends = ends[:np.searchsorted(ends, size) + 1]
+        words = find_words(np.frombuffer(b"\n".join(held) + b"\n", dtype=np.uint8), np.concatenate([[0], ends]))
+        found = words.shingles(words.hashes(), span)
+        hashes.append(found[0])
+        counts.append(found[1])
+        held, size, at = [], 0, at + len(ends)
+    return np.concatenate(hashes), np.concatenate(counts)
+
+
 def _mark(sent: DataFrame, doc_id: T.StructField, span: int) -> DataFrame:
     """Per bucket, the word ranges of windows that start earlier elsewhere."""
     schema = T.StructType([doc_id, T.StructField("text_key", T.LongType()), T.StructField("ranges", T.BinaryType())])
@@ -145,13 +168,10 @@ def _mark(sent: DataFrame, doc_id: T.StructField, span: int) -> DataFrame:
         places = [np.array([rank[name] for name in part[0]], dtype=np.int64) for part in parts]
         owner = np.concatenate([place[part[1]] for place, part in zip(places, parts)])
         begin = np.concatenate([part[2] for part in parts]).astype(np.int64)
-        lengths = np.concatenate([part[4] for part in parts]).astype(np.int64) + 1
-        data = np.frombuffer(b"\n".join([part[3] for part in parts if len(part[1])]) + b"\n", dtype=np.uint8)
         marked = [np.concatenate([place[part[5]] for place, part in zip(places, parts)]),
                   np.concatenate([part[6] for part in parts]), np.concatenate([part[7] for part in parts])]
         if len(owner):
-            words = find_words(data, np.concatenate([[0], np.cumsum(lengths)]))
-            windows, counts = words.shingles(words.hashes(), span)
+            windows, counts = _hash_windows([part[3] for part in parts if len(part[1])], np.concatenate([part[4] for part in parts]), span)
             of = np.repeat(owner, counts)
             start = np.arange(len(windows)) + np.repeat(begin - (np.cumsum(counts) - counts), counts)
             ranked = np.lexsort((start, of, windows))
