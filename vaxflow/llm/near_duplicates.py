@@ -18,9 +18,9 @@ Groups are found without listing all pairs of similar documents:
    centre of its bucket (for edited copies, the text nearest to the original);
 4. each class is compared on the full sets with the centre it meets most
    often, and linked if similar enough;
-5. classes still apart from the bulk of their bucket are compared with every
-   class of another group there, unless the counts of shared shingles already
-   rule the pair out.
+5. classes that share a bucket with another group are compared with every
+   class of another group, unless the order of their shingles by frequency
+   already rules the pair out.
 
 No pair that met in a band stays open unless both are already in one group.
 A pair at the threshold meets in no band with a chance below 4 in a million;
@@ -151,8 +151,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "set_of_a", "set_of_b").mapInArrow(run, schema)
 
 
-def _shared_sizes(sets: DataFrame) -> DataFrame:
-    """Per class: set size, and how many of its shingles another set has too."""
+def _shingle_rows(sets: DataFrame) -> DataFrame:
+    """One row per class and shingle."""
     schema = T.StructType([sets.schema["class_id"], T.StructField("shingle", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,12 +162,38 @@ def _shared_sizes(sets: DataFrame) -> DataFrame:
                 owner = pa.repeat(batch.column(0)[i], len(shingles))
                 yield pa.RecordBatch.from_arrays([owner, pa.array(shingles)], names=schema.names)
 
-    lone = (sets.mapInArrow(run, schema).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("class_id").alias("class_id"))
+    return sets.select("class_id", "shingles").mapInArrow(run, schema)
+
+
+def _shared_sizes(sets: DataFrame) -> DataFrame:
+    """Per class: set size, and how many of its shingles another set has too."""
+    lone = (_shingle_rows(sets).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("class_id").alias("class_id"))
             .filter("n = 1").groupBy("class_id").agg(F.count(F.lit(1)).alias("lone")))
     return (sets.select("class_id", (F.octet_length("shingles") / 8).cast("long").alias("size")).join(lone, "class_id", "left")
             .select("class_id", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("common")))
 
 
+def _possible_pairs(open_classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different groups that could be similar enough.
+
+    ``open_classes`` has ``class_id``, ``size`` and ``component``.  Two similar
+    sets, each sorted from its rarest shingle to its most frequent, share one
+    near the start, and enough can follow it in both.  Edited copies of one
+    text start with their own edits, so they meet only if they share some.
+    """
+    rows = _shingle_rows(sets.join(open_classes.select("class_id"), "class_id", "left_semi"))
+    frequency = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    sorted_sets = rows.join(frequency, "shingle").groupBy("class_id").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("sorted"))
+    start = F.slice("sorted", F.lit(1), (F.floor(F.col("size") * (100 - percent) / 100) + 1).cast("int"))
+    heads = (sorted_sets.join(open_classes, "class_id").select("class_id", "size", "component", F.posexplode(start).alias("at", "item"))
+             .filter("item.n > 1").select("class_id", "component", "size", (F.col("size") - F.col("at")).alias("left"), F.col("item.shingle").alias("shingle")))
+    a, b = heads.alias("a"), heads.alias("b")
+    fits = F.least("a.left", "b.left") * (100 + percent) >= percent * (F.col("a.size") + F.col("b.size"))
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class_id") < F.col("b.class_id"))
+                   & (F.col("a.component") != F.col("b.component")) & fits)
+            .select(F.col("a.class_id").alias("a"), F.col("b.class_id").alias("b")).distinct())
+
+
 def _ordered(x, y) -> list:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
@@ -201,17 +227,12 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> Dat
     links = stored(_similar(tested, sets, percent), "near-duplicate-links")
     groups = connected_components(links, "a", "b")
 
-    placed = stored(members.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
-                    .withColumn("component", F.coalesce("component", "class_id")), "near-duplicate-members")
-    bulk = (placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
-            .agg(F.max_by("component", F.struct("n", "component")).alias("bulk"), F.count(F.lit(1)).alias("parts"))
-            .filter("parts > 1").drop("parts"))
-    strays = placed.join(bulk, "bucket").filter("component <> bulk").drop("bulk")
-    others = placed.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("class_id", "size", "common", "component")])
-    most = F.least("common", "other_common")
-    rest = (strays.join(others, (strays["bucket"] == others["bucket"]) & (F.col("component") != F.col("other_component"))
-                        & (100 * most >= percent * (F.col("size") + F.col("other_size") - most)))
-            .select(*_ordered("class_id", "other_class_id")).distinct().join(tested, ["a", "b"], "left_anti"))
+    placed = members.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left") \
+        .withColumn("component", F.coalesce("component", "class_id"))
+    divided = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")) \
+        .filter("least <> most").select("bucket")
+    still_open = stored(placed.join(divided, "bucket").select("class_id", "size", "component").distinct(), "near-duplicate-open")
+    rest = _possible_pairs(still_open, sets, percent).join(tested, ["a", "b"], "left_anti")
     more = stored(_similar(rest, sets, percent), "near-duplicate-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more), "a", "b")
