@@ -30,11 +30,13 @@ END_OF_DOCUMENT = b"\0\0\0\0"
 #: Pieces one task packs, about.
 GROUP_PIECES = 200_000
 
-# Byte-level BPE splits a text into words before merging and never looks
-# across a single white-space character between two others, so these parts can
-# be encoded one by one.
-_PARTS = re.compile(r"[^\S\x1c-\x1f]?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?=[^\S\x1c-\x1f][\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
-_KEPT_PARTS, _LONGEST_KEPT_PART = 400_000, 40
+# Byte-level BPE splits a text into words before merging.  It always splits
+# after letters and digits that are followed by other characters, and before a
+# single white-space character between two others, so these parts can be
+# encoded one by one.
+_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+_PARTS = re.compile(rf"{_SPACE}?[^\W_]+(?!\w)|{_SPACE}?{_OTHER}+|{_SPACE}+(?={_SPACE}{_OTHER})|{_SPACE}+")
+_KEPT_PARTS, _LONGEST_KEPT_PART = 1_200_000, 40
 
 
 class WordwiseEncoder:
@@ -59,7 +61,7 @@ class WordwiseEncoder:
         return cls._known[key]
 
     def _encode(self, parts: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch(parts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
         return {part: np.array(e.ids, dtype="<u4").tobytes() for part, e in zip(parts, found)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
