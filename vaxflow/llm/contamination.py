@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaxflow.llm.tables import read_table
-from vaxflow.llm.wordhash import chunks, find_words, mix, segment_unique
+from vaxflow.llm.wordhash import chunks, find_words, flat_bytes, mix, segment_unique
 
 HASHES = 32
 SMALLEST_BLOCK = 2
@@ -55,8 +55,7 @@ class ItemIndex:
     """Minimum hashes of benchmark items, by size class, with their shingles."""
 
     def __init__(self, ids: list, texts: pa.Array, k: int):
-        _, data, offsets = next(chunks(iter([pa.record_batch([texts], names=["text"])]), "text", 1 << 62))
-        shingles, lengths = _shingles(data, offsets, k)
+        shingles, lengths = _shingles(*flat_bytes(texts), k)
         values, sizes = segment_unique(shingles, lengths)
         self.ids, self.k = ids, k
         self.sets = np.split(values, np.cumsum(sizes)[:-1])

@@ -53,6 +53,9 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
                      distinct_runs / np.maximum(run_count, 1), count / np.maximum(lines, 1)], axis=1)
 
 
+NO_TEXT = np.zeros(0, dtype=np.uint8), np.zeros(2, dtype=np.int64)
+
+
 def _statistics_frame(docs: DataFrame) -> DataFrame:
     schema = T.StructType([T.StructField("label", T.IntegerType()), T.StructField("x", T.ArrayType(T.DoubleType()))])
 
@@ -76,7 +79,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, training: int = TRAINING_D
     share = min(1.0, training / max(usable.count(), 1))
     chosen = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     learned = _statistics_frame(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).toArrow()
-    x = np.array(learned.column("x").to_pylist(), dtype=float).reshape(learned.num_rows, -1)
+    x = np.array(learned.column("x").to_pylist(), dtype=float).reshape(learned.num_rows, len(text_statistics(*NO_TEXT)[0]))
     model = fit(x, learned.column("label").to_numpy().astype(float))
     schema = T.StructType([docs.schema["doc_id"], T.StructField("score", T.DoubleType())])
 

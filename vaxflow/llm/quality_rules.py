@@ -33,12 +33,12 @@ LEVELS = (0.0, 0.0005, 0.001, 0.002, 0.005, 0.01)
 
 #: Measures the rules look at; for each, higher means worse.
 RULES = {
-    "symbol_share": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
-    "capital_share": F.col("n_capitals") / F.greatest(F.col("word_chars"), F.lit(1)),
-    "repeated_share": F.col("n_repeat_words") / F.greatest(F.col("n_words"), F.lit(1)),
-    "repeated_lines": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-    "same_word_share": 1 - F.col("n_distinct_words") / F.sqrt(F.greatest(F.col("n_words"), F.lit(1))) / 50,
-    "mean_word": F.col("word_chars") / F.greatest(F.col("n_words"), F.lit(1)),
+    "symbol_share": "n_symbols / greatest(word_chars, 1)",
+    "capital_share": "n_capitals / greatest(word_chars, 1)",
+    "repeated_share": "n_repeat_words / greatest(n_words, 1)",
+    "repeated_lines": "n_dup_lines / greatest(n_lines, 1)",
+    "poor_vocabulary": "-n_distinct_words / sqrt(greatest(n_words, 1))",
+    "mean_word": "word_chars / greatest(n_words, 1)",
 }
 
 
@@ -121,7 +121,7 @@ def certified_cutoffs(measures: DataFrame, labels: DataFrame, max_false_rejectio
     """
     good = (measures.join(labels.filter("quality = 1").select("doc_id").distinct(), "doc_id")
             .select("stratum", (F.crc32(F.col("doc_id").cast("string")) % 2).alias("half"),
-                    *[rule.alias(name) for name, rule in RULES.items()]))
+                    *[F.expr(rule).alias(name) for name, rule in RULES.items()]))
     kept_shares = F.array(*[F.lit(1 - share) for share in LEVELS])
     tuned = good.filter("half = 0").groupBy("stratum").agg(
         *[F.percentile_approx(name, kept_shares, F.lit(100_000)).alias(f"{name}_cuts") for name in RULES])
@@ -154,7 +154,7 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **risk) ->
     cutoffs = small_side(certified_cutoffs(measures, labels, **risk))
     base_failed = (F.col("n_words") < MIN_WORDS) | \
         (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    above = F.greatest(*[F.coalesce(rule > F.col(f"{name}_cut"), F.lit(False)) for name, rule in RULES.items()])
+    above = F.greatest(*[F.coalesce(F.expr(rule) > F.col(f"{name}_cut"), F.lit(False)) for name, rule in RULES.items()])
     return (measures.join(cutoffs, "stratum", "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     base_failed.alias("base_failed"), (~base_failed & ~above).alias("kept")))

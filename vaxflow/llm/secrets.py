@@ -5,8 +5,8 @@ convolutional network judges every other long token with its surroundings, so
 that keys in forms no pattern names are found too.  It is trained on labelled
 findings: tokens of the corpus, labelled by whether a fixed pattern covers
 them, and made-up examples of further key formats and of harmless identifiers.
-Scores are calibrated on held-out findings, and the threshold is the highest
-that still finds the wanted share of the held-out secrets.
+Scores are calibrated on held-out findings.  Of the thresholds that find the
+wanted share of the held-out secrets, one with the fewest false alarms is used.
 """
 
 from __future__ import annotations
@@ -157,8 +157,11 @@ class CharacterNetwork:
             design = np.stack([z, np.ones_like(z)], axis=1)
             move = np.linalg.solve((design * w[:, None]).T @ design + 1e-3 * np.eye(2), design.T @ (y - p) - 1e-3 * np.array([self.scale - 1, self.offset]))
             self.scale, self.offset = self.scale + np.clip(move[0], -1, 1), self.offset + np.clip(move[1], -1, 1)
-        found = np.sort(self.probability(x[y == 1]))
-        self.threshold = max(0.5, found[int((1 - recall) * len(found))]) if len(found) else 0.5
+        p = self.probability(x)
+        secret, harmless = np.sort(p[y == 1]), p[y == 0]
+        strictest = secret[int((1 - recall) * len(secret))] if len(secret) else 1.0
+        # No lower than needed to keep out what the strictest one keeps out.
+        self.threshold = max(0.5, (strictest + harmless[harmless < strictest].max(initial=0.0)) / 2)
 
 
 def _long_tokens(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
