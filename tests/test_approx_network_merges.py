@@ -9,7 +9,7 @@ from tests.conftest import canonical, duckdb_rows
 from vaxflow.plans import approx as A
 from vaxflow.plans import merges as M
 from vaxflow.plans import network as N
-from vaxflow.plans.logistics import EVENT_ATTENDANCE_SQL
+from vaxflow.plans.logistics import LATEST_LEGS_SQL, event_attendance
 from vaxflow.sources.raw import read_raw
 
 
@@ -30,8 +30,7 @@ def _rank_ok(values, q, v):
 
 
 def test_attendance_quantiles(spark, medium):
-    _, rows = duckdb_rows(medium, f"SELECT attendpercent FROM ({EVENT_ATTENDANCE_SQL}) WHERE attendpercent IS NOT NULL")
-    values = sorted(r[0] for r in rows)
+    values = sorted(r.attendpercent for r in event_attendance(spark, medium).collect() if r.attendpercent is not None)
     got = sorted((r.q, r.value) for r in A.approx_attendance_quantiles(spark, medium).collect())
     assert [q for q, _ in got] == list(A.ATTENDANCE_QUANTILES)
     assert all(_rank_ok(values, q, v) for q, v in got)
@@ -134,10 +133,7 @@ def test_batch_location_merge_is_idempotent(spark, small):
     got = M.batch_location_merge(spark, small, [c, a, b, a], out=root)
     whole = M.latest_arrivals(legs)
     assert canonical(got.collect()) == canonical(whole.collect())
-    _, rows = duckdb_rows(small, """
-        SELECT DISTINCT t.batchid, t.arrival, t.datearr FROM transportation_log t
-        JOIN (SELECT batchid, max(datearr) m FROM transportation_log GROUP BY 1) x
-          ON x.batchid = t.batchid AND x.m = t.datearr""")
+    _, rows = duckdb_rows(small, f"SELECT DISTINCT * FROM ({LATEST_LEGS_SQL})")
     assert canonical(got.collect()) == canonical(rows)
 
 

@@ -2,6 +2,7 @@ import os
 import tempfile
 
 from tests.conftest import assert_matches_sql, canonical, duckdb_rows
+from vaxflow.plans.logistics import LATEST_LEGS_SQL
 from vaxflow.plans.clean import DIAGNOSIS_DATE_REPAIR_SQL
 from vaxflow.sources.raw import read_raw
 from vaxflow.streaming import feeds as S
@@ -36,10 +37,7 @@ def test_patient_status(spark, small):
 
 
 def test_batch_location(spark, small):
-    sql = """SELECT DISTINCT t.batchid, t.arrival, t.datearr FROM transportation_log t
-        JOIN (SELECT batchid, max(datearr) m FROM transportation_log GROUP BY 1) x
-          ON x.batchid = t.batchid AND x.m = t.datearr"""
-    assert_matches_sql(S.stream_batch_location(spark, small), small, sql)
+    assert_matches_sql(S.stream_batch_location(spark, small), small, f"SELECT DISTINCT * FROM ({LATEST_LEGS_SQL})")
 
 
 def test_critical_alerts(spark, small):
