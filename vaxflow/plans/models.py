@@ -13,11 +13,13 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaxflow.functions.columns import age_band
 from vaxflow.functions.dates import age_years
+from vaxflow.operators.joins import small_side
+from vaxflow.operators.lineage import cut
 from vaxflow.plans import frames
 from vaxflow.plans.coverage import DEFAULT_AS_OF
 from vaxflow.plans.logistics import stock_by_station_frame
@@ -64,42 +66,62 @@ FROM p GROUP BY location HAVING count(*) >= 2
 
 # -- attendance forecast ---------------------------------------------------------------------
 
-def _event_features(c: Campaign) -> DataFrame:
-    """One row per event with a batch: station, weekday, ISO week, vaccine
-    type and the dose records it got (0 when nobody came)."""
+def past_events(c: Campaign) -> DataFrame:
+    """One row per past event: date, location, its batch's type and the dose
+    records it got (0 when nobody came)."""
     counts = frames.doses(c).groupBy("date", "location").agg(F.count(F.lit(1)).alias("patients"))
     b = c["vaccinebatch"].select(F.col("batchid").alias("_b"), "type")
-    ev = (frames.plain_events(c).join(b, F.col("batchid") == F.col("_b"))
+    ev = (frames.plain_events(c).join(b, F.col("batchid") == F.col("_b"), "left")
           .groupBy("date", "location").agg(F.min("type").alias("type")))
     return (ev.join(counts, ["date", "location"], "left")
-            .select("date", "location", F.date_format("date", "EEEE").alias("weekday"),
-                    F.weekofyear("date").cast("double").alias("week"), "type",
-                    F.coalesce("patients", F.lit(0)).cast("double").alias("patients")))
+            .withColumn("patients", F.coalesce("patients", F.lit(0)).cast("double")))
 
 
-def attendance_forecast(spark: SparkSession, base: str) -> DataFrame:
-    """Predict how many patients attend a vaccination event from its station,
-    weekday, week and vaccine type.
+def forecast_attendance(past: DataFrame, planned: DataFrame) -> DataFrame:
+    """Predict ``patients`` of each ``planned`` event (date, location, type).
 
-    A gradient-boosted tree model is trained on the earlier 80% of event
-    dates and scores every event; ``split`` says whether a row was used for
-    training or held out.  Columns: date, location, weekday, week, type,
-    patients (actual), predicted, split.
+    Stations enter as numbers, not as categories: how many patients their
+    other events drew, in all and on that weekday.  So there may be any number
+    of stations, and one without past events gets the overall level.  Absolute
+    error keeps a few days of piled-up records from pulling the forecast.
     """
-    events = _event_features(Campaign(spark, base))
-    cutoff = _split_date(events, "date")
-    indexers = [StringIndexer(inputCol=col, outputCol=f"{col}_idx", handleInvalid="keep")
-                for col in ("location", "weekday", "type")]
-    assembler = VectorAssembler(inputCols=["location_idx", "weekday_idx", "type_idx", "week"], outputCol="features")
-    model = GBTRegressor(featuresCol="features", labelCol="patients", maxIter=60, maxDepth=3, stepSize=0.05,
-                         subsamplingRate=0.8, seed=17,
-                         maxBins=512)
-    train = events.filter(F.col("date") < F.lit(cutoff))
-    fitted = Pipeline(stages=[*indexers, assembler, model]).fit(train)
-    return (fitted.transform(events)
-            .select("date", "location", "weekday", F.col("week").cast("int").alias("week"), "type",
-                    F.col("patients").cast("bigint").alias("patients"), F.col("prediction").alias("predicted"),
-                    F.when(F.col("date") < F.lit(cutoff), "train").otherwise("test").alias("split")))
+    def known(df: DataFrame) -> DataFrame:
+        return df.withColumns({"weekday": F.dayofweek("date"), "week": F.weekofyear("date").cast("double"),
+                               "type_known": F.coalesce("type", F.lit("none"))})
+
+    past = cut(known(past))
+    by_station = past.groupBy("location").agg(F.sum("patients").alias("sum_s"), F.count(F.lit(1)).alias("n_s"))
+    by_weekday = past.groupBy("location", "weekday").agg(F.sum("patients").alias("sum_w"), F.count(F.lit(1)).alias("n_w"))
+    overall = past.agg(F.avg("patients")).first()[0] or 0.0
+
+    def features(df: DataFrame, own: Column, one: int) -> DataFrame:
+        """Station levels without the event itself; small samples lean on the wider one."""
+        level = (F.coalesce("sum_s", F.lit(0.0)) - own + overall) / (F.coalesce("n_s", F.lit(one)) - one + 1)
+        return (df.join(by_station, "location", "left").join(by_weekday, ["location", "weekday"], "left")
+                .withColumn("station_level", level)
+                .withColumn("weekday_level", (F.coalesce("sum_w", F.lit(0.0)) - own + 2 * F.col("station_level"))
+                            / (F.coalesce("n_w", F.lit(one)) - one + 2)))
+
+    if past.isEmpty():
+        return planned.select("date", "location", "type", F.lit(0.0).alias("predicted"))
+    stages = [StringIndexer(inputCol="type_known", outputCol="type_idx", handleInvalid="keep"),
+              VectorAssembler(inputCols=["station_level", "weekday_level", "weekday", "week", "type_idx"], outputCol="features"),
+              GBTRegressor(featuresCol="features", labelCol="patients", lossType="absolute", maxIter=30, maxDepth=4, stepSize=0.2, seed=17)]
+    # Trees learn the ratio to the station's own level, which spans orders of magnitude.
+    train = features(past, F.col("patients"), 1).withColumn("actual", F.col("patients")) \
+        .withColumn("patients", F.col("actual") / F.greatest("station_level", F.lit(1.0)))
+    fitted = Pipeline(stages=stages).fit(train)
+    return (fitted.transform(features(known(planned), F.lit(0.0), 0))
+            .select("date", "location", "type",
+                    F.greatest(F.lit(0.0), F.col("prediction") * F.greatest("station_level", F.lit(1.0))).alias("predicted")))
+
+
+def attendance_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Expected attendance of every planned vaccination event, from its
+    station, weekday, week and vaccine type: date, location, type, predicted."""
+    planned = (spark.read.parquet(f"{base}/planned_vaccinations.parquet")
+               .select(F.to_date("date").alias("date"), "location", "type").distinct())
+    return forecast_attendance(past_events(Campaign(spark, base)), planned)
 
 
 # -- critical symptom risk ---------------------------------------------------------------------
@@ -107,24 +129,23 @@ def attendance_forecast(spark: SparkSession, base: str) -> DataFrame:
 def _dose_risk_rows(c: Campaign, window_days: int, as_of: str) -> DataFrame:
     """One row per distinct dose with its features and whether a critical
     diagnosis followed within ``window_days`` days."""
-    d = (frames.doses(c).filter(F.col("location").isNotNull())
-         .select("patientssno", "date", "location").distinct())
+    d = frames.doses(c).select("patientssno", "date", "location").distinct()
     w = Window.partitionBy("patientssno").orderBy("date", "location")
-    d = d.withColumn("dose_number", F.least(F.row_number().over(w), F.lit(4)).cast("double"))
+    d = d.withColumn("dose_number", F.row_number().over(w).cast("double"))
     b = c["vaccinebatch"].select(F.col("batchid").alias("_b"), "type")
     types = (frames.plain_events(c).join(b, F.col("batchid") == F.col("_b"))
              .groupBy("date", "location").agg(F.min("type").alias("vaccine_type")))
     people = (c["patients"].groupBy(F.col("ssno").alias("patientssno"))
               .agg(F.min(F.to_date("date_of_birth")).alias("_dob"), F.min("gender").alias("gender")))
-    crit_names = F.broadcast(c["symptoms"].filter(F.col("criticality") == 1).select(F.col("name").alias("_crit")))
+    crit_names = small_side(c["symptoms"].filter(F.col("criticality") == 1).select(F.col("name").alias("_crit")))
     crit = (frames.diagnoses(c).join(crit_names, F.col("symptom") == F.col("_crit"))
             .select(F.col("patient").alias("patientssno"), F.col("date").alias("_diag")).distinct())
-    followed = (d.select("patientssno", "date", "location").join(crit, "patientssno")
+    followed = (d.select("patientssno", "date").join(crit, "patientssno")
                 .filter(F.datediff("_diag", "date").between(0, window_days))
-                .select("patientssno", "date", "location").distinct().withColumn("label", F.lit(1.0)))
+                .select("patientssno", "date").distinct().withColumn("label", F.lit(1.0)))
     return (d.join(types, ["date", "location"], "left")
             .join(people, "patientssno", "left")
-            .join(followed, ["patientssno", "date", "location"], "left")
+            .join(followed, ["patientssno", "date"], "left")
             .select("patientssno", "date", "location", "dose_number",
                     F.coalesce(age_band(age_years("_dob", as_of)), F.lit("unknown")).alias("age_group"),
                     F.coalesce("gender", F.lit("unknown")).alias("gender"),
@@ -137,25 +158,26 @@ def critical_symptom_risk_model(spark: SparkSession, base: str, window_days: int
     """Score each dose for the risk of a critical diagnosis within
     ``window_days`` days, from age band, gender, vaccine type and dose number.
 
-    A logistic regression is trained on doses before the 80% date cutoff and
-    scores every dose.  Columns: patientssno, date, location, age_group,
+    A logistic regression is trained on doses whose window ended before the
+    80% date cutoff and scores every dose.  Columns: patientssno, date, location, age_group,
     gender, vaccine_type, dose_number, label (1 when a critical diagnosis
     followed), risk (predicted probability), split.
     """
     rows = _dose_risk_rows(Campaign(spark, base), window_days, as_of)
     cutoff = _split_date(rows, "date")
+    in_training = F.date_add("date", window_days) < F.lit(cutoff)
     cats = ("age_group", "gender", "vaccine_type")
     stages = [StringIndexer(inputCol=col, outputCol=f"{col}_idx", handleInvalid="keep") for col in cats]
     stages.append(OneHotEncoder(inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_vec" for c in cats],
                                 handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + ["dose_number"], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01))
-    fitted = Pipeline(stages=stages).fit(rows.filter(F.col("date") < F.lit(cutoff)))
+    fitted = Pipeline(stages=stages).fit(rows.filter(in_training))
     return (fitted.transform(rows)
             .select("patientssno", "date", "location", "age_group", "gender", "vaccine_type",
                     F.col("dose_number").cast("int").alias("dose_number"), F.col("label").cast("int").alias("label"),
                     vector_to_array("probability")[1].alias("risk"),
-                    F.when(F.col("date") < F.lit(cutoff), "train").otherwise("test").alias("split")))
+                    F.when(in_training, "train").otherwise("test").alias("split")))
 
 
 # -- station profiles ------------------------------------------------------------------------------
@@ -188,10 +210,11 @@ def station_profile_clusters(spark: SparkSession, base: str, k: int = 4, seed: i
 
 # -- weekly demand ------------------------------------------------------------------------------------
 
-def dose_demand_forecast(spark: SparkSession, base: str, history_weeks: int = 8) -> DataFrame:
+def dose_demand_forecast(spark: SparkSession, base: str, half_life_weeks: float = 4.0) -> DataFrame:
     """Forecast next week's dose records per station from a straight-line
-    trend over its last ``history_weeks`` weeks, against the doses the
-    station holds by its latest shipments.
+    trend over all its weeks, against the doses the station holds by its
+    latest shipments.  A week counts half as much as one ``half_life_weeks``
+    later; weeks without doses since the station's first one count as zero.
 
     Columns: station, week (the Monday of the forecast week), forecast,
     last_week_doses, stock (NULL when no shipment arrives there), shortfall
@@ -205,12 +228,16 @@ def dose_demand_forecast(spark: SparkSession, base: str, history_weeks: int = 8)
     if last is None:
         return spark.createDataFrame([], "station string, week date, forecast double, last_week_doses double, "
                                          "stock bigint, shortfall double")
-    recent = (weekly.filter(F.col("week") > F.date_sub(F.lit(last), 7 * history_weeks))
-              .withColumn("x", (F.datediff("week", F.lit(last)) / 7).cast("double")))
-    fit = recent.groupBy("station").agg(
-        F.regr_slope("doses", "x").alias("_slope"), F.regr_intercept("doses", "x").alias("_icpt"),
-        F.avg("doses").alias("_mean"), F.max(F.when(F.col("x") == 0, F.col("doses"))).alias("last_week_doses"))
-    forecast = F.greatest(F.lit(0.0), F.coalesce(F.col("_icpt") + F.col("_slope"), F.col("_mean")))
+    weeks = weekly.groupBy("station").agg(F.min("week").alias("_first")) \
+        .select("station", F.explode(F.sequence("_first", F.lit(last), F.expr("INTERVAL 7 DAYS"))).alias("week"))
+    x, y = F.datediff("week", F.lit(last)) / 7, F.coalesce("doses", F.lit(0.0))
+    w = F.pow(F.lit(2.0), x / half_life_weeks)
+    fit = (weeks.join(weekly, ["station", "week"], "left").groupBy("station").agg(
+        F.sum(w).alias("_w"), F.sum(w * x).alias("_x"), F.sum(w * y).alias("_y"), F.sum(w * x * x).alias("_xx"),
+        F.sum(w * x * y).alias("_xy"), F.max(F.when(x == 0, y)).alias("last_week_doses")))
+    slope = F.coalesce(F.try_divide(F.col("_w") * F.col("_xy") - F.col("_x") * F.col("_y"),
+                                    F.col("_w") * F.col("_xx") - F.col("_x") * F.col("_x")), F.lit(0.0))
+    forecast = F.greatest(F.lit(0.0), (F.col("_y") - slope * F.col("_x")) / F.col("_w") + slope)
     stock = stock_by_station_frame(c).select(F.col("arrival").alias("station"), F.col("total").alias("stock"))
     return (fit.join(stock, "station", "left")
             .select("station", F.date_add(F.lit(last), 7).alias("week"), forecast.alias("forecast"),
