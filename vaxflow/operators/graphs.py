@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaxflow.operators.lineage import cut
+
 
 def _state(edges: DataFrame) -> tuple:
     """Row count and order-free checksum, to see whether a step changed anything."""
@@ -37,13 +39,13 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """
     pairs = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"),
                          (F.col(left) != F.col(right)).alias("_real")).filter("_real").drop("_real")
-    pairs = pairs.distinct().checkpoint()
+    pairs = cut(pairs.distinct())
     before = _state(pairs)
     while True:
         both = pairs.select("node", F.col("parent").alias("other")) \
             .union(pairs.select(F.col("parent").alias("node"), F.col("node").alias("other")))
         outward = _towards_smallest(both, only_larger=True)
-        pairs = _towards_smallest(outward.select("node", F.col("parent").alias("other")), only_larger=False).checkpoint()
+        pairs = cut(_towards_smallest(outward.select("node", F.col("parent").alias("other")), only_larger=False))
         after = _state(pairs)
         if after == before:
             break

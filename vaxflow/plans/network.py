@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaxflow.operators.graphs import connected_components
 from vaxflow.operators.lineage import cut
 from vaxflow.sources.raw import Campaign
 
@@ -22,30 +23,6 @@ def _legs(c: Campaign) -> DataFrame:
             .select(F.col("departure").alias("src"), F.col("arrival").alias("dst")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Label every node with the smallest node of its connected component.
-
-    ``nodes`` has ``node``; ``edges`` has ``src`` and ``dst`` (undirected).
-    Each round every node takes the smallest label among itself and its
-    neighbours; rounds stop when no label changes.
-    """
-    both = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .filter(F.col("src") != F.col("dst")).distinct())
-    both = cut(both)
-    labels = cut(nodes.select("node", F.col("node").alias("label")).distinct())
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                           (F.col("_offer") < F.col("label")).alias("_changed")))
-        updated = cut(updated)
-        labels = updated.select("node", "label")
-        if updated.filter(F.col("_changed")).isEmpty():
-            break
-    return labels
-
-
 def station_transport_components(spark: SparkSession, base: str) -> DataFrame:
     """Stations grouped into connected components of the shipment network:
     each station's component (its smallest station name) and its size."""
@@ -55,7 +32,8 @@ def station_transport_components(spark: SparkSession, base: str) -> DataFrame:
              .unionByName(legs.select(F.col("src").alias("node")))
              .unionByName(legs.select(F.col("dst").alias("node")))
              .distinct())
-    labels = connected_components(nodes, legs.distinct())
+    labels = (nodes.join(connected_components(legs, "src", "dst"), "node", "left")
+              .select("node", F.coalesce("component", "node").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(sizes, "label")
             .select(F.col("node").alias("station"), F.col("label").alias("component"), "size"))
@@ -91,8 +69,8 @@ def weighted_rank(nodes: DataFrame, weights: DataFrame, damping: float = DAMPING
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         ranks = new.select("node", "rank")
         if delta is None or delta < tolerance:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {delta} after {max_rounds} rounds")
 
 
 def station_flow_rank(spark: SparkSession, base: str) -> DataFrame:
