@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # ISO date text, optionally followed by a space and a clock time.
 ISO_DATE_TEXT = r"^(\d{4})-(\d{2})-(\d{2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
 # Text made of digits only: a spreadsheet day number.
-DAY_NUMBER_TEXT = r"^\d{1,7}$"
+DAY_NUMBER_TEXT = r"^0*\d{1,7}$"
 # Day numbers count from this origin (so 44237 is 2021-02-12).
 DAY_NUMBER_ORIGIN = "1900-01-01"
 # Largest day number that still falls in year 9999 from that origin.

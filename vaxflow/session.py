@@ -9,6 +9,7 @@ the same files.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import time
 import uuid
@@ -59,7 +60,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root and sc.master.startswith("local"):
+    if not root and re.fullmatch(r"local(\[.*\])?", sc.master):
         # A single-machine session (tests, a laptop) has no shared storage to
         # name; its own scratch folder is the shared folder.
         root = tempfile.mkdtemp(prefix="vaxflow-checkpoints-")

@@ -22,6 +22,7 @@ import os
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,7 +53,10 @@ class TableStore:
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
-        except Exception:
+        except AnalysisException as error:
+            # Only a missing log means that nothing was written yet.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def _commit(self, table: str, version: str, kind: str, path: str, rows: int) -> None:
