@@ -172,28 +172,29 @@ def _long_tokens(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(long)])[words.first]) > 0
 
 
-def corpus_findings(docs: DataFrame, findings: int) -> tuple[np.ndarray, np.ndarray]:
-    """Candidates of a bounded sample of documents, labelled by the patterns."""
+def corpus_findings(docs: DataFrame, findings: int) -> np.ndarray:
+    """Candidates the patterns cover, from a bounded sample of documents.
+
+    Tokens that no pattern covers have no sure label and are left out.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in chunks(batches, "text"):
-            codes, labels = [], []
+            codes = []
             for i in np.flatnonzero(_long_tokens(data, offsets)).tolist():
                 text = data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace")
                 known = pattern_spans(text)
-                for a, b in candidate_spans(text)[:5]:
-                    codes.append(encode_finding(text, a, b))
-                    labels.append(float(any(s < b and a < e for s, e, _ in known)))
-            yield pa.RecordBatch.from_arrays([pa.array(codes, pa.list_(pa.int64())), pa.array(labels, pa.float64())], names=["codes", "label"])
+                codes += [encode_finding(text, a, b) for a, b in candidate_spans(text) if any(s < b and a < e for s, e, _ in known)]
+            yield pa.RecordBatch.from_arrays([pa.array(codes, pa.list_(pa.int64()))], names=["codes"])
 
     total = max(docs.count(), 1)
     sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(min(1.0, 5 * findings / total) * (1 << 20)))
-    found = sample.select("text").mapInArrow(run, "codes array<long>, label double").limit(findings).toArrow()
-    return np.array(found.column(0).to_pylist(), dtype=np.int64).reshape(-1, BEFORE + INSIDE), found.column(1).to_numpy()
+    found = sample.select("text").mapInArrow(run, "codes array<long>").limit(findings).toArrow()
+    return np.array(found.column(0).to_pylist(), dtype=np.int64).reshape(-1, BEFORE + INSIDE)
 
 
 def train_network(docs: DataFrame, findings: int = TRAINING_FINDINGS, recall: float = RECALL) -> CharacterNetwork:
     seen, made = corpus_findings(docs, findings), made_up_findings(findings)
-    x, y = np.concatenate([seen[0], made[0]]), np.concatenate([seen[1], made[1]])
+    x, y = np.concatenate([seen, made[0]]), np.concatenate([np.ones(len(seen)), made[1]])
     held_out = np.random.default_rng(7).random(len(x)) < 0.3
     network = CharacterNetwork()
     network.train(x[~held_out], y[~held_out])
