@@ -35,9 +35,9 @@ from vaxflow.llm.tables import read_table
 from vaxflow.llm.wordhash import Words, chunks, find_words, flat_bytes
 
 SEED = 4
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 #: Packed text is most of what this job shuffles, so it is worth a slower level.
-PACKING_LEVEL = 7
+PACKING_LEVEL = 9
 #: Text a bucket should get, and the bounds of the sample of frequent runs.
 BUCKET_BYTES = 8 << 20
 SAMPLED_DOCUMENTS = 10_000
