@@ -79,9 +79,54 @@ def test_load_writes_all_tables_and_resume_finishes(spark, small):
     assert store.commits().count() == before
 
 
+def test_stopped_rerun_over_changed_tables_equals_a_fresh_load(spark, small, monkeypatch):
+    changed = _copy_tables(small, [t for t in RAW_TABLES if t != "manufacturer"])
+    spark.read.parquet(os.path.join(small, "manufacturer.parquet")).limit(1).write.parquet(os.path.join(changed, "manufacturer.parquet"))
+    out, fresh = tempfile.mkdtemp(prefix="rerun-"), tempfile.mkdtemp(prefix="fresh-")
+    load.campaign_load(spark, changed, out)
+    write = TableStore.write
+
+    def stop_at_patients(self, table, df):
+        if table == "patients":
+            raise KeyboardInterrupt
+        return write(self, table, df)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(TableStore, "write", stop_at_patients)
+        load.campaign_load(spark, small, out)
+    resumed = load.load_resume_after_stop(spark, small, out).collect()
+    assert canonical(resumed) == canonical(load.campaign_load(spark, small, fresh).collect())
+    for name in CLEAN_TABLES:
+        assert canonical(TableStore(spark, out).read(name).collect()) == canonical(TableStore(spark, fresh).read(name).collect())
+
+
+def test_replayed_batch_counts_once_also_after_folding(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    schema = spark.range(1).schema
+
+    def total():
+        return sorted(r.id for r in store.read_with_deltas("t", schema).collect())
+
+    for batch in range(4):
+        store.append_delta("t", spark.range(batch, batch + 1), batch)
+    store.fold("t", schema, lambda rows: rows, before=3, at=3)
+    assert store.has("t") and total() == [0, 1, 2, 3]
+    store.append_delta("t", spark.range(3, 4), 3)
+    assert total() == [0, 1, 2, 3]
+
+
 def test_report_suite_counts(spark, small):
-    rows = {r.report: r.rows for r in load.report_suite(spark, small, tempfile.mkdtemp(prefix="reports-")).collect()}
+    out = tempfile.mkdtemp(prefix="reports-")
+    rows = {r.report: r.rows for r in load.report_suite(spark, small, out).collect()}
     assert len(rows) == 9 and all(v is not None for v in rows.values())
+    assert TableStore(spark, out).read("report_outcomes").filter("error IS NOT NULL").isEmpty()
+
+
+def test_saved_results_are_replaced(spark, small):
+    out = tempfile.mkdtemp(prefix="saved-")
+    first = load.saved_results_write(spark, small, out).collect()
+    assert canonical(load.saved_results_write(spark, small, out).collect()) == canonical(first)
+    assert {r.table: r.rows for r in first}["patient_symptoms"] == TableStore(spark, out).read("patient_symptoms").count()
 
 
 def test_jdbc_options():

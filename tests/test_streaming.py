@@ -1,10 +1,13 @@
 import os
 import tempfile
 
+import pytest
+
 from tests.conftest import assert_matches_sql, canonical, duckdb_rows
 from vaxflow.plans.logistics import LATEST_LEGS_SQL
 from vaxflow.plans.clean import DIAGNOSIS_DATE_REPAIR_SQL
 from vaxflow.sources.raw import read_raw
+from vaxflow.sources.store import TableStore
 from vaxflow.streaming import feeds as S
 
 
@@ -49,26 +52,35 @@ def test_critical_alerts(spark, small):
     assert_matches_sql(S.stream_critical_alerts(spark, small), small, sql)
 
 
-def test_restart_resumes_without_double_counting(spark, small):
-    # Split the dose records into three files; stream two, stop, add the
-    # third, and restart on the same output folder.
+def test_closed_days_are_those_past_their_bound(spark, small):
+    # Only what was entered by the end of May has arrived so far.
+    base, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="lateness-")
+    arrived = read_raw(spark, small, "vaccinepatients").filter("entered < '2021-06-01'")
+    arrived.write.parquet(os.path.join(base, "vaccinepatients.parquet"))
+    counts = S.stream_dose_counts_with_lateness(spark, base, out=out)
+    closed = {r.date for r in TableStore(spark, out).read("closed_days").collect()}
+    _, days = duckdb_rows(small, """WITH arrived AS (SELECT * FROM vaccinepatients WHERE entered < '2021-06-01')
+        SELECT DISTINCT CAST(date AS DATE), CAST(date AS DATE) + INTERVAL 8 DAY <= (SELECT max(entered) FROM arrived)
+        FROM arrived WHERE date IS NOT NULL""")
+    assert closed == {day for day, is_closed in days if is_closed}
+    assert 0 < len(closed) < counts.select("date").distinct().count()
+
+
+JOBS = [(S.stream_event_attendance, "vaccinepatients"), (S.stream_dose_counts_with_lateness, "vaccinepatients"),
+        (S.stream_entry_rate, "vaccinepatients"), (S.stream_patient_status, "vaccinepatients"),
+        (S.stream_batch_location, "transportation_log"), (S.stream_critical_alerts, "diagnosis")]
+
+
+@pytest.mark.parametrize("job,feed", JOBS, ids=[job.__name__ for job, _ in JOBS])
+def test_restart_neither_loses_nor_repeats_rows(spark, small, job, feed):
+    # The feed arrives as three files: two before the job stops, one after.
     base = tempfile.mkdtemp(prefix="feed-")
-    table = os.path.join(base, "vaccinepatients.parquet")
-    rows = read_raw(spark, small, "vaccinepatients")
-    parts = rows.randomSplit([1.0, 1.0, 1.0], seed=11)
-    for i, part in enumerate(parts[:2]):
-        part.coalesce(1).write.parquet(os.path.join(base, f"stage{i}"))
-        os.makedirs(table, exist_ok=True)
-        for f in os.listdir(os.path.join(base, f"stage{i}")):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(base, f"stage{i}", f), os.path.join(table, f"p{i}-{f}"))
-    out = tempfile.mkdtemp(prefix="feed-out-")
-    S.stream_event_attendance(spark, base, out=out).collect()
-    parts[2].coalesce(1).write.parquet(os.path.join(base, "stage2"))
-    for f in os.listdir(os.path.join(base, "stage2")):
-        if f.endswith(".parquet"):
-            os.link(os.path.join(base, "stage2", f), os.path.join(table, f"p2-{f}"))
-    got = S.stream_event_attendance(spark, base, out=out).collect()
-    _, expected = duckdb_rows(small, "SELECT CAST(date AS DATE), location, count(*), max(entered) "
-                                     "FROM vaccinepatients GROUP BY 1, 2")
-    assert canonical(got) == canonical(expected)
+    for name in {"symptoms", "vaccinepatients"} - {feed}:
+        os.symlink(os.path.join(small, f"{name}.parquet"), os.path.join(base, f"{name}.parquet"))
+    first, second, third = read_raw(spark, small, feed).randomSplit([1.0, 1.0, 1.0], seed=11)
+    table, out = os.path.join(base, f"{feed}.parquet"), tempfile.mkdtemp(prefix="feed-out-")
+    first.coalesce(1).write.parquet(table)
+    second.coalesce(1).write.mode("append").parquet(table)
+    job(spark, base, out=out, files_per_batch=1)
+    third.coalesce(1).write.mode("append").parquet(table)
+    assert canonical(job(spark, base, out=out, files_per_batch=1).collect()) == canonical(job(spark, small).collect())

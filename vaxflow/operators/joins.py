@@ -8,7 +8,7 @@ execution split skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows a dimension table may have and still be broadcast to every task.
@@ -35,12 +35,11 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     list is broadcast.  Left rows of a hot key get a salt from a hash of the
     row, and the right rows of that key are copied once per salt, so one
     key's rows no longer land in a single task.  Other keys join as usual
-    (salt 0).  The result equals the plain join, without the salt column.
+    (salt 0).  The result equals the plain join, without the salt column.  ``left`` is
+    read several times, so it should be a stored table or a checkpoint.
     """
-    counts = left.groupBy(F.col(left_key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
-    total = F.sum("_n").over(Window.partitionBy())
-    hot = (counts.withColumn("_total", total)
-           .filter(F.col("_n") >= F.lit(hot_share) * F.col("_total"))
+    hot = (left.groupBy(F.col(left_key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
+           .filter(F.col("_n") >= hot_share * left.count())
            .select("_hot_key", F.lit(True).alias("_is_hot")))
     hot = F.broadcast(hot)
     salted_left = (left.join(hot, F.col(left_key) == F.col("_hot_key"), "left")

@@ -29,9 +29,9 @@ def default_load_root(spark: SparkSession) -> str:
     return os.path.join(checkpoint_root(spark), "vaxflow", "campaign")
 
 
-def _written(spark: SparkSession, store: TableStore, tables) -> DataFrame:
+def _written(store: TableStore, tables, since: str = "") -> DataFrame:
     wanted = list(tables)
-    return (store.snapshots().filter(F.col("table").isin(wanted))
+    return (store.snapshots(since).filter(F.col("table").isin(wanted))
             .select("table", F.col("rows").cast("bigint")))
 
 
@@ -48,27 +48,30 @@ def campaign_load(spark: SparkSession, base: str, out: str | None = None) -> Dat
     for name in RAW_TABLES:
         check_raw_schema(spark, base, name)
     store = TableStore(spark, out or default_load_root(spark))
+    started = store.start_load()
     store.write("primary_key_audit", quality.primary_key_audit(spark, base))
     store.write("foreign_key_audit", quality.foreign_key_audit(spark, base))
     tables = clean_tables(Campaign(spark, base))
     for tier in LOAD_TIERS:
         for name in tier:
             store.write(name, tables[name])
-    return _written(spark, store, CLEAN_TABLES)
+    return _written(store, CLEAN_TABLES, started)
 
 
 def load_resume_after_stop(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Finish a load that stopped part way under ``out``.
 
-    Tables whose write committed are complete and kept; a write that stopped
-    before committing is invisible and is simply written again.  Remaining
+    Tables that the load which started last has committed are complete and
+    kept; those of earlier loads are out of date and written anew, like a
+    table whose write stopped before it committed.  Remaining
     tables are written in tier order, after the key audits if those had not
     been stored.  Running it on a finished load writes nothing.
     """
     for name in RAW_TABLES:
         check_raw_schema(spark, base, name)
     store = TableStore(spark, out or default_load_root(spark))
-    done = {r.table for r in store.snapshots().select("table").collect()}
+    started = store.last_load()
+    done = {r.table for r in store.snapshots(started).select("table").collect()}
     if "primary_key_audit" not in done:
         store.write("primary_key_audit", quality.primary_key_audit(spark, base))
     if "foreign_key_audit" not in done:
@@ -78,7 +81,7 @@ def load_resume_after_stop(spark: SparkSession, base: str, out: str | None = Non
         for name in tier:
             if name not in done:
                 store.write(name, tables[name])
-    return _written(spark, store, CLEAN_TABLES)
+    return _written(store, CLEAN_TABLES, started)
 
 
 # -- saved results -------------------------------------------------------------------------
@@ -95,7 +98,7 @@ def saved_results_write(spark: SparkSession, base: str, out: str | None = None)
     }
     for name, df in saved.items():
         store.write(name, df)
-    return _written(spark, store, saved)
+    return _written(store, saved)
 
 
 # -- suites -------------------------------------------------------------------------------------
@@ -116,15 +119,19 @@ REPORTS = (
 def report_suite(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Run the nine operational reports in order with their default
     parameters, storing each result in its own table under ``out``.  A
-    report that fails gets NULL rows and does not stop the others."""
+    report that fails gets NULL rows and does not stop the others; the table
+    ``report_outcomes`` holds its error, which tells that the report's stored
+    result is from an earlier run."""
     store = TableStore(spark, out or os.path.join(results_root(spark), "reports"))
     rows = []
     for name, report in REPORTS:
         try:
-            rows.append((name, store.write(name, report(spark, base))))
-        except Exception:
-            rows.append((name, None))
-    return spark.createDataFrame(rows, "report string, rows bigint")
+            rows.append((name, store.write(name, report(spark, base)), None))
+        except Exception as error:
+            rows.append((name, None, str(error)))
+    outcomes = spark.createDataFrame(rows, "report string, rows bigint, error string")
+    store.write("report_outcomes", outcomes)
+    return outcomes.drop("error")
 
 
 def analysis_suite(spark: SparkSession, base: str, cases, out: str | None = None,

@@ -4,8 +4,8 @@ Each merge appends the slice, already reduced to one row per key, as a
 delta of the stored table; reading folds the deltas with an idempotent
 aggregation (a minimum, or the latest rows per key).  Merging a slice twice,
 in any order, therefore changes nothing, and a merge costs work in
-proportion to the slice, not to the table.  ``compact`` folds the deltas
-into a new snapshot when they pile up.
+proportion to the slice, not to the table.  Each merge first folds the deltas
+into a new snapshot if they have piled up.
 """
 
 from __future__ import annotations
@@ -48,6 +48,7 @@ def latest_arrivals(legs: DataFrame) -> DataFrame:
 
 def merge_batch_legs(store: TableStore, legs: DataFrame, table: str = "batch_location") -> int:
     """Merge a slice of shipment legs into the stored batch location table."""
+    store.fold(table, BATCH_LOCATION_SCHEMA, latest_arrivals)
     return store.append_delta(table, latest_arrivals(legs))
 
 
@@ -76,12 +77,16 @@ def dose_keys(rows: DataFrame) -> DataFrame:
 
 def upsert_doses(store: TableStore, rows: DataFrame, table: str = "dose_records") -> int:
     """Upsert a slice of dose rows into the stored dose table."""
+    store.fold(table, DOSE_RECORD_SCHEMA, _first_entries)
     return store.append_delta(table, dose_keys(rows))
 
 
+def _first_entries(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("date", "location", "patientssno").agg(F.min("first_entered").alias("first_entered"))
+
+
 def read_doses(store: TableStore, table: str = "dose_records") -> DataFrame:
-    return (store.read_with_deltas(table, DOSE_RECORD_SCHEMA)
-            .groupBy("date", "location", "patientssno").agg(F.min("first_entered").alias("first_entered")))
+    return _first_entries(store.read_with_deltas(table, DOSE_RECORD_SCHEMA))
 
 
 def dose_records_upsert(spark: SparkSession, base: str, slices: Iterable[DataFrame] | None = None,
@@ -93,8 +98,3 @@ def dose_records_upsert(spark: SparkSession, base: str, slices: Iterable[DataFra
     for rows in (slices if slices is not None else [read_raw(spark, base, "vaccinepatients")]):
         upsert_doses(store, rows)
     return read_doses(store)
-
-
-def compact(store: TableStore, table: str, folded: DataFrame) -> int:
-    """Write the folded table as a new snapshot; later reads skip older deltas."""
-    return store.write(table, folded)

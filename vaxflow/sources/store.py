@@ -9,7 +9,9 @@ the load and merge jobs what they need without deleting anything:
 * a job that stops part way leaves only uncommitted folders, which readers
   never see, so a restart can tell finished tables from partial ones;
 * merges append small delta folders instead of rewriting the table, and a
-  reader folds them in with an idempotent aggregation.
+  reader folds them in with an aggregation;
+* a stream's delta carries its micro-batch id, and a replayed micro-batch
+  takes the place of its earlier attempt.
 
 Folders written by Spark are committed by Spark's output committer first,
 so a committed folder is always complete.
@@ -21,9 +23,10 @@ import datetime as dt
 import os
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,8 +37,12 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("batch", T.LongType()),
 ])
 
+# Deltas a table may gather before ``fold`` turns them into a snapshot.
+FOLD_AT = 50
+
 
 def _version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -59,65 +66,88 @@ class TableStore:
                 raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def _commit(self, table: str, version: str, kind: str, path: str, rows: int) -> None:
-        row = (table, version, kind, path, int(rows), dt.datetime.now())
+    def _commit(self, table: str, version: str, kind: str, path: str, rows: int, batch: int | None = None) -> None:
+        row = (table, version, kind, path, int(rows), dt.datetime.now(), batch)
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
-    def snapshots(self) -> DataFrame:
-        """Latest committed snapshot per table: table, version, path, rows."""
-        w = Window.partitionBy("table").orderBy(F.col("version").desc())
-        return (self.commits().filter(F.col("kind") == "snapshot")
-                .withColumn("_rn", F.row_number().over(w))
-                .filter("_rn = 1").drop("_rn", "kind"))
-
-    def _table_commits(self, table: str) -> list:
-        # The log holds a handful of rows per table; reading it to the driver
-        # is a metadata lookup, not data movement.
-        return (self.commits().filter(F.col("table") == table)
-                .select("version", "kind", "path", "rows").orderBy("version").collect())
-
-    # -- writes ----------------------------------------------------------
-    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the table's new snapshot; returns the rows written."""
+    def start_load(self) -> str:
+        """Note that a load of several tables starts; returns its version."""
         version = _version()
-        path = os.path.join(self.root, table, f"v-{version}")
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        self._commit(table, version, "snapshot", path, rows)
-        return rows
+        self._commit("", version, "load", "", 0)
+        return version
+
+    def last_load(self) -> str:
+        """Version of the load that started last, or an empty string."""
+        return self.commits().filter("kind = 'load'").agg(F.max("version")).first()[0] or ""
+
+    def snapshots(self, since: str = "") -> DataFrame:
+        """Latest snapshot per table committed after version ``since``: table, version, path, rows."""
+        return (self.commits().filter((F.col("kind") == "snapshot") & (F.col("version") > since))
+                .groupBy("table").agg(F.max(F.struct("version", "path", "rows")).alias("last"))
+                .select("table", "last.*"))
+
+    def _parts(self, table: str, before: int | None = None) -> tuple[tuple[str, str] | None, list]:
+        """The latest snapshot (version, path) and the deltas after it, one per micro-batch.
+
+        ``before`` leaves out that micro-batch and later ones.  Folding keeps
+        the list of deltas short.
+        """
+        log = self.commits().filter(F.col("table") == table)
+        snapshot = log.filter("kind = 'snapshot'").agg(F.max(F.struct("version", "path"))).first()[0]
+        later = log.filter((F.col("kind") == "delta") & (F.col("version") > (snapshot.version if snapshot else "")))
+        if before is not None:
+            later = later.filter(F.col("batch") < before)
+        deltas = (later.groupBy(F.coalesce(F.col("batch").cast("string"), "version"))
+                  .agg(F.max(F.struct("version", "path")).alias("last")).select("last.*").collect())
+        return snapshot, deltas
 
-    def append_delta(self, table: str, df: DataFrame) -> int:
-        """Add ``df`` as a delta of the table; returns its rows."""
-        version = _version()
-        path = os.path.join(self.root, table, f"d-{version}")
+    # -- writes ----------------------------------------------------------
+    def _write(self, table: str, df: DataFrame, kind: str, version: str, batch: int | None = None) -> int:
+        path = os.path.join(self.root, table, f"{kind[0]}-{version}")
         df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        self._commit(table, version, "delta", path, rows)
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
+        self._commit(table, version, kind, path, rows, batch)
         return rows
 
+    def write(self, table: str, df: DataFrame) -> int:
+        """Write ``df`` as the table's new snapshot; returns the rows written."""
+        return self._write(table, df, "snapshot", _version())
+
+    def append_delta(self, table: str, df: DataFrame, batch: int | None = None) -> int:
+        """Add ``df`` as a delta of the table; returns its rows.
+
+        A delta with the same ``batch`` as an earlier one replaces it.
+        """
+        return self._write(table, df, "delta", _version(), batch)
+
+    def fold(self, table: str, schema: T.StructType, combine: Callable[[DataFrame], DataFrame],
+             before: int | None = None, at: int = FOLD_AT) -> None:
+        """Fold the table's deltas into a new snapshot once there are ``at`` of them.
+
+        ``before`` keeps that micro-batch and later ones out: they may be replayed.
+        """
+        snapshot, deltas = self._parts(table, before)
+        if len(deltas) >= at:
+            # Sorts right behind the last folded delta, so later ones stay visible.
+            version = f"{max(d.version for d in deltas)}-{uuid.uuid4().hex[:8]}"
+            paths = [part.path for part in [snapshot, *deltas] if part]
+            self._write(table, combine(self.spark.read.schema(schema).parquet(*paths)), "snapshot", version)
+
     # -- reads -----------------------------------------------------------
     def has(self, table: str) -> bool:
-        return any(c.kind == "snapshot" for c in self._table_commits(table))
+        return self._parts(table)[0] is not None
 
     def read(self, table: str) -> DataFrame:
         """The latest snapshot of ``table``."""
-        snaps = [c for c in self._table_commits(table) if c.kind == "snapshot"]
-        if not snaps:
+        snapshot, _ = self._parts(table)
+        if snapshot is None:
             raise KeyError(f"table {table!r} has no committed snapshot under {self.root}")
-        return self.spark.read.parquet(snaps[-1].path)
+        return self.spark.read.parquet(snapshot.path)
 
-    def read_with_deltas(self, table: str, schema: T.StructType) -> DataFrame:
+    def read_with_deltas(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """The latest snapshot (if any) unioned with every later delta."""
-        commits = self._table_commits(table)
-        snap_version = ""
-        paths = []
-        for c in commits:
-            if c.kind == "snapshot":
-                snap_version, paths = c.version, [c.path]
-        paths += [c.path for c in commits if c.kind == "delta" and c.version > snap_version]
+        snapshot, deltas = self._parts(table, before)
+        paths = [part.path for part in [snapshot, *deltas] if part]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

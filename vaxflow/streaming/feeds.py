@@ -1,30 +1,35 @@
 """Structured Streaming jobs over the campaign's feeds: dose records,
 shipment legs and diagnoses.
 
-Every job reads its feed with ``readStream`` (the raw table's files, one or
-more per micro-batch), keeps its state in Spark's checkpointed state store,
-and writes each micro-batch's updated rows through ``foreachBatch`` as a
-delta of a committed table, tagged with the batch id.  A restarted job
-resumes from its checkpoint; a micro-batch that is replayed after a failure
-writes the same rows under the same batch id, and readers keep, per key,
-the row of the latest batch, so nothing is lost or counted twice.
+Every job reads its feed with ``readStream`` (the raw table's files, many per
+micro-batch) and reduces each micro-batch once, to one row per key.  That
+partial result is stored under the micro-batch's id, and readers combine the
+partial results of all micro-batches.  No state is kept in executor memory.
+A restarted job resumes from its checkpoint; a micro-batch replayed after a
+failure takes the place of its first attempt, so nothing is lost or counted
+twice.  Partial results that can't be replayed any more are folded together
+when they pile up.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from vaxflow.functions.dates import calendar_date, day_start, repair_date_text
+from vaxflow.functions.dates import calendar_date, repair_date_text
+from vaxflow.operators.joins import small_side
+from vaxflow.plans.merges import BATCH_LOCATION_SCHEMA, latest_arrivals
 from vaxflow.schema import HUB_STATION, RAW_SCHEMAS
 from vaxflow.session import new_run_folder
 from vaxflow.sources.raw import read_raw
 from vaxflow.sources.store import TableStore
 
+FILES_PER_BATCH = 1000
+
 
 def feed_path(base: str, name: str) -> str:
     """Path a file stream source can watch for a raw table: the table's folder,
@@ -49,26 +54,22 @@ class StreamRun:
         self.store = TableStore(spark, self.root)
         self.checkpoint = os.path.join(self.root, "_checkpoint")
 
-    def run(self, updates: DataFrame, table: str, output_mode: str = "update") -> None:
-        """Run ``updates`` over everything available now, appending each
-        micro-batch's rows (with ``_batch``) to ``table``."""
-        store = self.store
+    def run(self, feed: DataFrame, table: str, schema: T.StructType, reduce: Callable[[DataFrame], DataFrame],
+            combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Stream everything available now into ``table`` and return its combined rows.
 
+        ``reduce`` turns a micro-batch into rows of ``schema``; ``combine``
+        merges such rows of several micro-batches.
+        """
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            if not batch.isEmpty():
-                store.append_delta(table, batch.withColumn("_batch", F.lit(batch_id).cast("long")))
+            # Spark starts a micro-batch only after committing the one before.
+            self.store.fold(table, schema, combine, before=batch_id)
+            self.store.append_delta(table, reduce(batch), batch_id)
 
-        query = (updates.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+        query = (feed.writeStream.foreachBatch(write_batch)
                  .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
         query.awaitTermination()
-
-    def latest(self, table: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-        """Per key, the row written by the latest micro-batch."""
-        full = T.StructType(schema.fields + [T.StructField("_batch", T.LongType())])
-        rows = self.store.read_with_deltas(table, full)
-        w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-        return (rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-                .select(*[f.name for f in schema.fields]))
+        return combine(self.store.read_with_deltas(table, schema))
 
 
 _TYPES = {"date": T.DateType(), "string": T.StringType(), "bigint": T.LongType(),
@@ -90,55 +91,78 @@ EVENT_COUNTS = _schema("date date, location string, doses bigint, last_entered t
 
 
 def stream_event_attendance(spark: SparkSession, base: str, out: str | None = None,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per-event dose counts kept current as dose records stream in: one row
     per (calendar date, location) with the records so far and the latest
     entry time.  Late records are still counted; restarting with the same
     ``out`` resumes without loss or double counting."""
-    run = StreamRun(spark, "stream-event-attendance", out)
+    def reduce(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy(calendar_date("date").alias("date"), "location")
+                .agg(F.count(F.lit(1)).alias("doses"), F.max("entered").alias("last_entered")))
+
+    def combine(counts: DataFrame) -> DataFrame:
+        return (counts.groupBy("date", "location")
+                .agg(F.sum("doses").alias("doses"), F.max("last_entered").alias("last_entered")))
+
     feed = read_feed(spark, base, "vaccinepatients", files_per_batch)
-    counts = (feed.groupBy(calendar_date("date").alias("date"), "location")
-              .agg(F.count(F.lit(1)).alias("doses"), F.max("entered").alias("last_entered")))
-    run.run(counts, "event_counts")
-    return run.latest("event_counts", EVENT_COUNTS, ["date", "location"])
+    return StreamRun(spark, "stream-event-attendance", out).run(feed, "event_counts", EVENT_COUNTS, reduce, combine)
 
 
-LATENESS_COUNTS = _schema("location string, date date, doses bigint, dropped bigint")
+LATENESS_COUNTS = _schema("location string, date date, doses bigint, dropped bigint, last_entered timestamp_ntz")
 
 
 def stream_dose_counts_with_lateness(spark: SparkSession, base: str, allowed_lateness_days: int = 7,
-                                     out: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                                     out: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Daily dose counts per station from the dose feed.  A record counts
     when it was entered before the start of its dose date plus
     ``allowed_lateness_days + 1`` days; later records are counted as
     dropped.  Each record is judged by its own times, so the result does not
-    depend on arrival order."""
+    depend on arrival order.
+
+    A day is closed once a record entered at or after its bound has been
+    seen.  The counts of closed days are stored in the table ``closed_days``
+    under ``out``; they change only if the feed delivers records out of order.
+    """
+    bound = F.col("date").cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(allowed_lateness_days + 1))
+    in_time = F.col("entered") < bound
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy("location", calendar_date("date").alias("date"))
+                .agg(F.count_if(in_time).alias("doses"), F.count_if(~in_time).alias("dropped"),
+                     F.max("entered").alias("last_entered")))
+
+    def combine(counts: DataFrame) -> DataFrame:
+        return (counts.groupBy("location", "date")
+                .agg(*[F.sum(c).alias(c) for c in ("doses", "dropped")], F.max("last_entered").alias("last_entered")))
+
     run = StreamRun(spark, "stream-dose-lateness", out)
     feed = read_feed(spark, base, "vaccinepatients", files_per_batch)
-    bound = day_start("date") + F.make_dt_interval(F.lit(allowed_lateness_days + 1))
-    in_time = F.col("entered") < bound
-    counts = (feed.groupBy("location", calendar_date("date").alias("date"))
-              .agg(F.count_if(in_time).alias("doses"), F.count_if(~in_time).alias("dropped")))
-    run.run(counts, "lateness_counts")
-    return run.latest("lateness_counts", LATENESS_COUNTS, ["location", "date"])
+    counts = run.run(feed, "lateness_counts", LATENESS_COUNTS, reduce, combine)
+    seen_until = counts.agg(F.max("last_entered")).first()[0]
+    counts = counts.drop("last_entered")
+    run.store.write("closed_days", counts.filter(bound <= F.lit(seen_until).cast("timestamp_ntz")))
+    return counts
 
 
 HOURLY_COUNTS = _schema("window_start timestamp_ntz, location string, rows bigint")
 
 
 def stream_entry_rate(spark: SparkSession, base: str, out: str | None = None,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Dose records entered per hour (tumbling windows aligned to whole
     hours), with the stations entering them and the hub's share.
 
     The stream keeps one counter per (hour, station); the hourly report
-    folds those counters, so distinct stations need no distinct state."""
-    run = StreamRun(spark, "stream-entry-rate", out)
+    folds those counters."""
+    def reduce(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy(F.window("entered", "1 hour").start.alias("window_start"), "location")
+                .agg(F.count(F.lit(1)).alias("rows")))
+
+    def combine(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_start", "location").agg(F.sum("rows").alias("rows"))
+
     feed = read_feed(spark, base, "vaccinepatients", files_per_batch)
-    counts = (feed.groupBy(F.window("entered", "1 hour").start.alias("window_start"), "location")
-              .agg(F.count(F.lit(1)).alias("rows")))
-    run.run(counts, "hourly_counts")
-    hourly = run.latest("hourly_counts", HOURLY_COUNTS, ["window_start", "location"])
+    hourly = StreamRun(spark, "stream-entry-rate", out).run(feed, "hourly_counts", HOURLY_COUNTS, reduce, combine)
     return (hourly.groupBy("window_start")
             .agg(F.sum("rows").alias("rows"), F.count("location").alias("stations"),
                  F.coalesce(F.sum(F.when(F.col("location") == HUB_STATION, F.col("rows"))), F.lit(0))
@@ -152,64 +176,30 @@ PATIENT_COUNTS = _schema("patientssno string, doses bigint")
 
 
 def stream_patient_status(spark: SparkSession, base: str, out: str | None = None,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Every patient's dose records and 0/1/2 status kept current as dose
     records stream in."""
-    run = StreamRun(spark, "stream-patient-status", out)
-    feed = read_feed(spark, base, "vaccinepatients", files_per_batch)
-    run.run(feed.groupBy("patientssno").agg(F.count(F.lit(1)).alias("doses")), "patient_counts")
-    latest = run.latest("patient_counts", PATIENT_COUNTS, ["patientssno"])
-    return latest.select("patientssno", "doses", F.least("doses", F.lit(2)).cast("int").alias("vaccine_status"))
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("patientssno").agg(F.count(F.lit(1)).alias("doses"))
 
+    def combine(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("patientssno").agg(F.sum("doses").alias("doses"))
 
-# -- shipment feed ---------------------------------------------------------------------------
+    feed = read_feed(spark, base, "vaccinepatients", files_per_batch)
+    counts = StreamRun(spark, "stream-patient-status", out).run(feed, "patient_counts", PATIENT_COUNTS, reduce, combine)
+    return counts.select("patientssno", "doses", F.least("doses", F.lit(2)).cast("int").alias("vaccine_status"))
 
-BATCH_STATE = "datearr timestamp_ntz, arrivals array<string>"
-BATCH_ROWS = _schema("batchid string, arrival string, datearr timestamp_ntz")
-
-
-def _track_batch(key, frames, state):
-    import pandas as pd
-
-    best, arrivals = (None, set())
-    if state.exists:
-        best, current = state.get
-        arrivals = set(current)
-    for pdf in frames:
-        pdf = pdf[pdf["datearr"].notna()]
-        if pdf.empty:
-            continue
-        latest = pdf["datearr"].max()
-        at_latest = set(pdf.loc[pdf["datearr"] == latest, "arrival"])
-        if best is None or latest > best:
-            best, arrivals = latest, at_latest
-        elif latest == best:
-            arrivals |= at_latest
-    if best is None:
-        return
-    ordered = sorted(arrivals)
-    state.update((best, ordered))
-    yield pd.DataFrame({"batchid": [key[0]] * len(ordered), "arrival": ordered,
-                        "datearr": [best] * len(ordered)})
 
+# -- shipment feed ---------------------------------------------------------------------------
 
 def stream_batch_location(spark: SparkSession, base: str, out: str | None = None,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Each batch's current location tracked from the stream of shipment
-    legs: per batch, the state keeps only the latest arrival time and the
-    arrivals at that time; an out-of-order leg changes it only when it is
-    at least as late."""
-    run = StreamRun(spark, "stream-batch-location", out)
-    feed = read_feed(spark, base, "transportation_log", files_per_batch).select("batchid", "arrival", "datearr")
-    tracked = feed.groupBy("batchid").applyInPandasWithState(
-        _track_batch, outputStructType=BATCH_ROWS, stateStructType=BATCH_STATE,
-        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
-    run.run(tracked, "batch_location")
-    full = T.StructType(BATCH_ROWS.fields + [T.StructField("_batch", T.LongType())])
-    rows = run.store.read_with_deltas("batch_location", full)
-    last = F.max("_batch").over(Window.partitionBy("batchid"))
-    return (rows.withColumn("_last", last).filter(F.col("_batch") == F.col("_last"))
-            .select("batchid", "arrival", "datearr").distinct())
+    legs: the arrivals at its latest arrival time.  An out-of-order leg
+    changes it only when it is at least as late."""
+    feed = read_feed(spark, base, "transportation_log", files_per_batch)
+    return StreamRun(spark, "stream-batch-location", out).run(
+        feed, "batch_location", BATCH_LOCATION_SCHEMA, latest_arrivals, latest_arrivals)
 
 
 # -- diagnosis feed ---------------------------------------------------------------------------
@@ -218,22 +208,25 @@ ALERTS = _schema("patient string, symptom string, date date, stations array<stri
 
 
 def stream_critical_alerts(spark: SparkSession, base: str, out: str | None = None,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """An alert for each critical diagnosis as it arrives, naming the
-    stations where the patient was dosed.  Dose history and symptoms are
-    read whole and joined to the stream; repeated diagnoses raise one alert,
-    also across restarts."""
+    stations where the patient was dosed.  Each patient's doses are summed up
+    once per run.  Repeated diagnoses raise one alert, also across restarts."""
     run = StreamRun(spark, "stream-critical-alerts", out)
-    critical = F.broadcast(read_raw(spark, base, "symptoms").filter(F.col("criticality") == 1)
-                           .select(F.col("name").alias("_crit")))
-    history = (read_raw(spark, base, "vaccinepatients")
-               .groupBy(F.col("patientssno").alias("patient"))
-               .agg(F.array_sort(F.collect_set("location")).alias("stations"), F.count(F.lit(1)).alias("doses")))
+    critical = small_side(read_raw(spark, base, "symptoms").filter(F.col("criticality") == 1)
+                          .select(F.col("name").alias("symptom")))
+    run.store.write("dose_summary", read_raw(spark, base, "vaccinepatients")
+                    .groupBy(F.col("patientssno").alias("patient"))
+                    .agg(F.array_sort(F.collect_set("location")).alias("stations"), F.count(F.lit(1)).alias("doses")))
+    history = run.store.read("dose_summary")
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        return (rows.join(critical, "symptom", "left_semi")
+                .select("patient", "symptom", repair_date_text("date").alias("date")).distinct()
+                .join(history, "patient").select(*ALERTS.names))
+
+    def combine(alerts: DataFrame) -> DataFrame:
+        return alerts.dropDuplicates(["patient", "symptom", "date"])
+
     feed = read_feed(spark, base, "diagnosis", files_per_batch)
-    alerts = (feed.join(critical, feed.symptom == critical._crit)
-              .select("patient", "symptom", repair_date_text("date").alias("date"))
-              .join(history, "patient")
-              .dropDuplicates(["patient", "symptom", "date"])
-              .select("patient", "symptom", "date", "stations", "doses"))
-    run.run(alerts, "alerts", output_mode="append")
-    return run.latest("alerts", ALERTS, ["patient", "symptom", "date"])
+    return run.run(feed, "alerts", ALERTS, reduce, combine)
