@@ -8,7 +8,7 @@ from tests.conftest import canonical
 from vaxflow.plans import load
 from vaxflow.schema import CLEAN_TABLES, RAW_TABLES
 from vaxflow.sources.jdbc import jdbc_options
-from vaxflow.sources.raw import RawSchemaError, workbook_ingest
+from vaxflow.sources.raw import RawSchemaError, read_raw, workbook_ingest
 from vaxflow.sources.store import TableStore
 
 
@@ -40,6 +40,16 @@ def test_workbook_ingest_fails_on_wrong_type(spark, small):
         workbook_ingest(spark, base)
 
 
+def test_workbook_ingest_fails_on_a_part_file_without_a_column(spark, small):
+    base = _copy_tables(small, [t for t in RAW_TABLES if t != "symptoms"])
+    symptoms, table = read_raw(spark, small, "symptoms"), os.path.join(base, "Symptoms.parquet")
+    symptoms.coalesce(1).write.parquet(table)
+    assert read_raw(spark, base, "symptoms", check=True).count() == symptoms.count()
+    symptoms.select("name").coalesce(1).write.mode("append").parquet(table)
+    with pytest.raises(RawSchemaError, match="criticality"):
+        workbook_ingest(spark, base)
+
+
 def test_store_replaces_and_hides_partial_writes(spark):
     root = tempfile.mkdtemp(prefix="store-")
     store = TableStore(spark, root)

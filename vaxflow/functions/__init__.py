@@ -2,10 +2,9 @@
 they stay inside whole-stage code generation."""
 
 from vaxflow.functions.dates import (
-    age_years, calendar_date, day_start, days_between, format_date, parse_date,
-    repair_date_text, subtract_days, weekday_name,
+    age_years, calendar_date, day_start, repair_date_text, weekday_name,
 )
 from vaxflow.functions.columns import (
-    age_band, coerce_numeric, fill_missing, frequency_label, key_text,
+    age_band, fill_missing, frequency_label, key_text,
     percent_exact, percent_truncated,
 )

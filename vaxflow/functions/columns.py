@@ -50,10 +50,6 @@ def fill_missing(c: Column | str, value: str = "-") -> Column:
     return F.coalesce(_col(c), F.lit(value))
 
 
-def coerce_numeric(c: Column | str) -> Column:
-    """A number, or NULL when the text does not parse."""
-    return _col(c).try_cast("double")
-
 
 def key_text(c: Column | str, dtype: T.DataType | None = None) -> Column:
     """A key part as text for audit reports: timestamps as

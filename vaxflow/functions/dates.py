@@ -59,14 +59,6 @@ def repair_date_text(c: Column | str) -> Column:
             .when(s.rlike(DAY_NUMBER_TEXT) & (number <= MAX_DAY_NUMBER), from_number))
 
 
-def parse_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
-    """Text in ``fmt`` (or a timestamp) to a date; NULL when it does not parse."""
-    return F.try_to_date(_col(c), F.lit(fmt)) if fmt else F.to_date(_col(c))
-
-
-def format_date(c: Column | str) -> Column:
-    """A date as ISO text."""
-    return F.date_format(_col(c), "yyyy-MM-dd")
 
 
 def weekday_name(c: Column | str) -> Column:
@@ -74,14 +66,6 @@ def weekday_name(c: Column | str) -> Column:
     return F.date_format(_col(c), "EEEE")
 
 
-def subtract_days(c: Column | str, days: int | Column) -> Column:
-    """The date ``days`` days before ``c``."""
-    return F.date_sub(F.to_date(_col(c)), days)
-
-
-def days_between(later: Column | str, earlier: Column | str) -> Column:
-    """Whole days from ``earlier`` to ``later`` (calendar dates)."""
-    return F.datediff(F.to_date(_col(later)), F.to_date(_col(earlier)))
 
 
 def age_years(birthday: Column | str, as_of: Column | str | dt.date | None = None) -> Column:

@@ -3,7 +3,6 @@ data at once, and a reproducible stratified sample for record audits."""
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -89,8 +88,3 @@ def sampled_event_audit(spark: SparkSession, base: str, fraction: float = 0.05,
         F.count(F.lit(1)).over(by_station).alias("_m"))
     return (ranked.filter(F.col("_rn") <= F.ceil(F.col("_m") * F.lit(fraction)))
             .select("date", "location", "batchid"))
-
-
-def sample_size(m: int, fraction: float) -> int:
-    """Events drawn from a station with ``m`` events."""
-    return math.ceil(m * fraction)

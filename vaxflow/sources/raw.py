@@ -1,10 +1,10 @@
 """Reading the raw campaign tables.
 
 Each raw table lives at ``<base>/<name>.parquet``: one Parquet file or a
-folder of part files, read as their union.  Tables are read with their
-declared schema, after the file's own footer schema has been checked against
-it, so a renamed or retyped column stops the job instead of silently turning
-into NULLs.
+folder of part files, read as their union; upper and lower case in the name
+make no difference.  Tables are read with their declared schema, after the
+schema of the stored files has been checked against it, so a renamed or
+retyped column stops the job instead of silently turning into NULLs.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vaxflow.schema import RAW_SCHEMAS, RAW_TABLES
 
@@ -25,16 +26,35 @@ def raw_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+def _in_any_case(base: str, name: str) -> str:
+    """A path pattern for the table's name in upper, lower or mixed case."""
+    return raw_path(base, "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in name))
+
+
 def check_raw_schema(spark: SparkSession, base: str, name: str) -> None:
-    """Compare a raw table's stored schema with the declared one.
+    """Compare the schema of a raw table's files with the declared one.
 
-    Column names compare in lower case.  Only the Parquet footers are read.
+    Column names compare in lower case.  Of a single file only the footer is
+    read.  Of several files, those that seem to hold nothing but NULLs in
+    some column are looked at one by one: they may lack that column.
     """
-    declared = RAW_SCHEMAS[name]
+    path, declared = _in_any_case(base, name), RAW_SCHEMAS[name]
     try:
-        stored = spark.read.parquet(raw_path(base, name)).schema
+        table = spark.read.parquet(path)
+        _compare(name, table.schema)
+        if len(table.inputFiles()) > 1:
+            filled = (spark.read.schema(declared).parquet(path).groupBy(F.col("_metadata.file_name").alias("_file"))
+                      .agg(*[F.count(c).alias(c) for c in declared.names]))
+            for row in filled.filter(F.least(*declared.names) == 0).select("_file").toLocalIterator():
+                _compare(name, spark.read.option("pathGlobFilter", row._file).parquet(path).schema)
+    except RawSchemaError:
+        raise
     except Exception as exc:
         raise RawSchemaError(f"raw table {name!r} cannot be read at {raw_path(base, name)}: {exc}") from exc
+
+
+def _compare(name: str, stored: StructType) -> None:
+    declared = RAW_SCHEMAS[name]
     found = {f.name.lower(): f.dataType for f in stored.fields}
     for field in declared.fields:
         if field.name not in found:
@@ -56,7 +76,7 @@ def read_raw(spark: SparkSession, base: str, name: str, *, check: bool = False,
         raise RawSchemaError(f"unknown raw table {name!r}")
     if check:
         check_raw_schema(spark, base, name)
-    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(base, name))
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(_in_any_case(base, name))
     if with_position:
         df = df.select("*", F.col("_metadata.file_path").alias("_file"),
                        F.col("_metadata.row_index").alias("_row"))
