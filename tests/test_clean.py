@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_matches_sql, canonical
 from vaxflow.functions.dates import age_years, repair_date_text, weekday_name
 from vaxflow.plans import clean as C
+from vaxflow.sources.raw import Campaign
 
 CASES = [
     (C.diagnosis_date_repair, C.DIAGNOSIS_DATE_REPAIR_SQL),
@@ -57,3 +58,11 @@ def test_shift_ids_follow_first_appearance(spark):
     workon = C.build_workon(roster.drop("_file", "_row"), shifts)
     assert canonical(workon.collect()) == canonical(
         [("a", 0), ("b", 1), ("c", 0), ("d", 2), ("e", 3)])
+
+
+def test_clean_schema_report_describes_the_cleaned_tables(spark, small):
+    report = {}
+    for r in sorted(C.rename_to_clean_schema(spark, small).collect(), key=lambda r: r.position):
+        report.setdefault(r.table, []).append((r.column, r.type))
+    assert report == {name: df.dtypes for name, df in C.clean_tables(Campaign(spark, small)).items()}
+    assert ("birthday", "date") in report["patients"] and ("manuid", "string") in report["manufacturer"]
