@@ -194,8 +194,11 @@ def layout(rng: random.Random) -> str:
         lambda: named("div section", "cookie-notice notice consent alert popup", f"<p>{words(5, 40)}</p><button>{words(1, 2)}</button>"),
         lambda: named("form", "newsletter search login subscribe", f"<label>{words(1, 6)}</label><input name=q><p>{words(2, 15)}</p>"),
         lambda: named("div", "share social tags", links(rng.randint(2, 5)))]
-    comments = lambda: named("section div", "comments comment-list discussion replies respond", f"<h2>{words(1, 3)}</h2>" + "".join(
-        f'<{t} class="comment"><b>{words(1, 2)}</b><p>{words(3, 60)}</p></{t}>' for t in rng.choices(["div", "article", "li"], k=rng.randint(1, 6))))
+
+    def comments() -> str:
+        return named("section div", "comments comment-list discussion replies respond", f"<h2>{words(1, 3)}</h2>" + "".join(
+            f'<{t} class="comment"><b>{words(1, 2)}</b><p>{words(3, 60)}</p></{t}>' for t in rng.choices(["div", "article", "li"], k=rng.randint(1, 6))))
+
     body = [f"<h1>{words(2, 12)}</h1>"] if rng.random() < 0.8 else []
     for _ in range(rng.choice([1, 1, 2, 4, 8])):
         body.append(rng.choice([lambda: paragraphs(rng.randint(1, 5)), lambda: paragraphs(2), lambda: f"<p><b>{words(2, 20)}<br><p>{words(3, 60)}</p>",
