@@ -38,9 +38,18 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
 TRAINING_FINDINGS = 3_000
 RECALL = 0.98
 
-BEFORE, INSIDE = 24, 48
+#: Characters the network sees before, inside and after a candidate.  A longer
+#: candidate is seen through windows that start ``STEP`` characters apart.
+BEFORE, INSIDE, AFTER, STEP = 24, 48, 12, 16
+#: Windows scored at a time, which bounds the working arrays.
+SCORED_WINDOWS = 2_048
 _ALPHABET = {c: i + 1 for i, c in enumerate(string.ascii_lowercase + "0" + " =:\"'@/.-_+")}
 CLASSES = len(_ALPHABET) + 3
+#: Classes by ASCII code; digits count as one class, and capitals are a class
+#: of their own inside the candidate.
+_AROUND = np.array([_ALPHABET.get("0" if chr(i).isdigit() else chr(i).lower(), 0) for i in range(128)], dtype=np.uint8)
+_INSIDE = _AROUND.copy()
+_INSIDE[ord("A"):ord("Z") + 1], _INSIDE[0] = CLASSES - 2, CLASSES - 1
 _TOKEN_BYTES = np.zeros(256, dtype=np.uint8) + 32
 _TOKEN_BYTES[[ord(c) for c in string.ascii_letters + string.digits + "+/_=.-"]] = ord("x")
 _DIGITS = np.isin(np.arange(256), list(b"0123456789"))
@@ -57,21 +66,28 @@ def candidate_spans(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in CANDIDATE.finditer(text) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])]
 
 
+def _classes(text: str, table: np.ndarray) -> np.ndarray:
+    return table[np.frombuffer(text.encode("ascii", "replace"), dtype=np.uint8)]
+
+
 def encode_finding(text: str, start: int, end: int) -> np.ndarray:
-    """Character classes of a candidate and the text before it.
+    """Character classes of a candidate and the text around it.
 
-    Digits count as one class; capitals are a class of their own inside the
-    candidate.  A longer candidate is seen by its first characters.
+    One row per window; together the windows cover the whole candidate.
     """
-    before = text[max(0, start - BEFORE):start].lower().rjust(BEFORE)
-    inside = text[start:min(end, start + INSIDE)].ljust(INSIDE, "\0")
-    codes = [_ALPHABET.get("0" if c.isdigit() else c, 0) for c in before]
-    codes += [CLASSES - 1 if c == "\0" else CLASSES - 2 if c.isupper() else _ALPHABET.get("0" if c.isdigit() else c, 0) for c in inside]
-    return np.array(codes, dtype=np.int64)
+    inside = _classes(text[start:end].ljust(INSIDE, "\0"), _INSIDE)
+    last = len(inside) - INSIDE
+    windows = np.lib.stride_tricks.sliding_window_view(inside, INSIDE)[[*range(0, last, STEP), last]]
+    before = _classes(text[max(0, start - BEFORE):start].rjust(BEFORE), _AROUND)
+    after = _classes(text[end:end + AFTER].ljust(AFTER), _AROUND)
+    return np.hstack([np.tile(before, (len(windows), 1)), windows, np.tile(after, (len(windows), 1))])
+
 
+def made_up_findings(n: int, seed: int = 5) -> tuple[list[np.ndarray], np.ndarray]:
+    """Labelled examples; every credential and name here is random text.
 
-def made_up_findings(n: int, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """Labelled examples; every credential and name here is random text."""
+    Some stand in a long path, as a scan sees a link that holds a key.
+    """
     rng = random.Random(seed)
     letters, hexes = string.ascii_letters + string.digits, "0123456789abcdef"
 
@@ -81,6 +97,10 @@ def made_up_findings(n: int, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
     def word() -> str:
         return some(string.ascii_lowercase, 2, 9)
 
+    def path() -> str:
+        steps = [rng.choice([word(), word(), f"{word()}-{word()}", str(rng.randint(1, 2030)), f"{word()}{rng.randint(1, 99)}"]) for _ in range(rng.randint(1, 14))]
+        return "/".join([f"//{word()}.example.com", *steps, ""])
+
     secrets = [lambda: "ghp_" + some(letters, 36), lambda: "xoxb-" + some(string.digits, 11) + "-" + some(letters, 24),
                lambda: "sk_live_" + some(letters, 24), lambda: "eyJ" + some(letters, 30) + "." + some(letters + "-_", 40),
                lambda: some(letters + "+/", 40) + "=", lambda: "AIza" + some(letters + "-_", 35), lambda: some(letters, 20, 44),
@@ -93,46 +113,62 @@ def made_up_findings(n: int, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
                 lambda: "-".join(some(hexes, k) for k in (8, 4, 4, 4, 12)), lambda: f"{word()}/{word()}/{word()}{rng.randint(1, 9)}.{word()}",
                 lambda: word() + word() + word() + str(rng.randint(1, 2030)), lambda: f"{word().title()}{word().title()}{word().title()}{rng.randint(1, 9)}"]
     rows, labels = [], []
-    for i in range(n):
-        secret = i % 2 == 0
+    while len(rows) < n:
+        secret = len(rows) % 2 == 0
         lead = " ".join(word() for _ in range(5)) + " " + (rng.choice(leads) if secret else "")
         token = rng.choice(secrets if secret else harmless)()
-        rows.append(encode_finding(lead + token, len(lead), len(lead) + len(token)))
-        labels.append(secret)
-    return np.array(rows), np.array(labels, dtype=float)
+        if rng.random() < 0.25:
+            token = path() + token + rng.choice(["", "", f"/{word()}", f"/{word()}/{word()}.html"])
+        text = lead + token + rng.choice(["", ".", "'", ",", ")"]) + rng.choice([" ", "\n"]) + " ".join(word() for _ in range(3))
+        found = [(a, b) for a, b in candidate_spans(text) if a < len(lead) + len(token) and len(lead) < b]
+        if found:
+            rows.append(encode_finding(text, *found[0]))
+            labels.append(secret)
+    return rows, np.array(labels, dtype=float)
 
 
 class CharacterNetwork:
-    """Convolution over character classes, maxima before and inside, logistic output."""
+    """Convolution over character classes, maxima before, inside and after, logistic output.
+
+    Takes findings as their windows, and the number of windows of each.  The
+    window with the highest score speaks for a finding.
+    """
 
     def __init__(self, filters: int = 24, width: int = 5, seed: int = 3):
         rng = np.random.default_rng(seed)
         self.width, self.filters = width, filters
         self.kernel = rng.normal(0, 0.2, (width, CLASSES, filters))
-        self.bias, self.out, self.shift = np.zeros(filters), rng.normal(0, 0.2, 2 * filters), np.zeros(1)
+        self.bias, self.out, self.shift = np.zeros(filters), rng.normal(0, 0.2, 3 * filters), np.zeros(1)
         self.scale, self.offset, self.threshold = 1.0, 0.0, 0.5
 
     def _maxima(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         steps = x.shape[1] - self.width + 1
         maps = sum(self.kernel[j][x[:, j:j + steps]] for j in range(self.width)) + self.bias
-        split = BEFORE - self.width + 1
-        at = np.stack([maps[:, :split].argmax(axis=1), split + maps[:, split:].argmax(axis=1)], axis=1)
+        cuts = [0, BEFORE - self.width + 1, BEFORE + INSIDE, steps]
+        at = np.stack([a + maps[:, a:b].argmax(axis=1) for a, b in zip(cuts[:-1], cuts[1:])], axis=1)
         return np.take_along_axis(maps, at, axis=1), at
 
-    def logits(self, x: np.ndarray) -> np.ndarray:
+    def _best_windows(self, x: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The window that speaks for each finding, and its score."""
         if not len(x):
-            return np.zeros(0)
-        top, _ = self._maxima(x)
-        return np.maximum(top, 0).reshape(len(x), -1) @ self.out + self.shift
+            return np.zeros(0, dtype=np.int64), np.zeros(0)
+        parts = [self._maxima(x[i:i + SCORED_WINDOWS])[0] for i in range(0, len(x), SCORED_WINDOWS)]
+        scores = np.concatenate([np.maximum(top, 0).reshape(len(top), -1) @ self.out + self.shift for top in parts])
+        best = np.lexsort((-scores, np.repeat(np.arange(len(counts)), counts)))[np.cumsum(counts) - counts]
+        return best, scores[best]
+
+    def logits(self, x: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return self._best_windows(x, counts)[1]
 
-    def probability(self, x: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.scale * self.logits(x) + self.offset, -40, 40)))
+    def probability(self, x: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.scale * self.logits(x, counts) + self.offset, -40, 40)))
 
-    def train(self, x: np.ndarray, y: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.01) -> None:
+    def train(self, windows: np.ndarray, counts: np.ndarray, y: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.01) -> None:
         weights = [self.kernel, self.bias, self.out, self.shift]
         means, squares, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
         rng = np.random.default_rng(1)
         for _ in range(epochs):
+            x = windows[self._best_windows(windows, counts)[0]]
             for rows in np.array_split(rng.permutation(len(x)), max(1, len(x) // batch)):
                 top, at = self._maxima(x[rows])
                 active = np.maximum(top, 0).reshape(len(rows), -1)
@@ -148,16 +184,16 @@ class CharacterNetwork:
                     s += 0.001 * (g * g - s)
                     w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
 
-    def calibrate(self, x: np.ndarray, y: np.ndarray, recall: float) -> None:
+    def calibrate(self, x: np.ndarray, counts: np.ndarray, y: np.ndarray, recall: float) -> None:
         """Fit scores to held-out labels and set the threshold."""
-        z = self.logits(x)
+        z = self.logits(x, counts)
         for _ in range(25):
-            p = self.probability(x)
+            p = self.probability(x, counts)
             w = p * (1 - p) + 1e-6
             design = np.stack([z, np.ones_like(z)], axis=1)
             move = np.linalg.solve((design * w[:, None]).T @ design + 1e-3 * np.eye(2), design.T @ (y - p) - 1e-3 * np.array([self.scale - 1, self.offset]))
             self.scale, self.offset = self.scale + np.clip(move[0], -1, 1), self.offset + np.clip(move[1], -1, 1)
-        p = self.probability(x)
+        p = self.probability(x, counts)
         secret, harmless = np.sort(p[y == 1]), p[y == 0]
         strictest = secret[int((1 - recall) * len(secret))] if len(secret) else 1.0
         # No lower than needed to keep out what the strictest one keeps out.
@@ -175,30 +211,43 @@ def _long_tokens(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def corpus_findings(docs: DataFrame, findings: int) -> np.ndarray:
     """Candidates the patterns cover, from a bounded sample of documents.
 
-    Tokens that no pattern covers have no sure label and are left out.
+    Tokens that no pattern covers have no sure label and are left out.  Of a
+    long one, only the window where the pattern starts has a sure label.
     """
+    def labelled(text: str) -> Iterator[np.ndarray]:
+        known = pattern_spans(text)
+        for a, b in candidate_spans(text):
+            start = min((s for s, e, _ in known if s < b and a < e), default=None)
+            if start is not None:
+                windows = encode_finding(text, a, b)
+                yield windows[min(max(start - a, 0) // STEP, len(windows) - 1)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in chunks(batches, "text"):
             codes = []
             for i in np.flatnonzero(_long_tokens(data, offsets)).tolist():
                 text = data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace")
-                known = pattern_spans(text)
-                codes += [encode_finding(text, a, b) for a, b in candidate_spans(text) if any(s < b and a < e for s, e, _ in known)]
+                codes += labelled(text)
             yield pa.RecordBatch.from_arrays([pa.array(codes, pa.list_(pa.int64()))], names=["codes"])
 
     total = max(docs.count(), 1)
     sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(min(1.0, 5 * findings / total) * (1 << 20)))
     found = sample.select("text").mapInArrow(run, "codes array<long>").limit(findings).toArrow()
-    return np.array(found.column(0).to_pylist(), dtype=np.int64).reshape(-1, BEFORE + INSIDE)
+    return np.array(found.column(0).to_pylist(), dtype=np.uint8).reshape(-1, BEFORE + INSIDE + AFTER)
+
+
+def _stacked(findings: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All windows of the findings, and the number of windows of each."""
+    return np.concatenate(findings), np.array([len(windows) for windows in findings])
 
 
 def train_network(docs: DataFrame, findings: int = TRAINING_FINDINGS, recall: float = RECALL) -> CharacterNetwork:
-    seen, made = corpus_findings(docs, findings), made_up_findings(findings)
-    x, y = np.concatenate([seen, made[0]]), np.concatenate([np.ones(len(seen)), made[1]])
+    seen, (made, labels) = corpus_findings(docs, findings), made_up_findings(findings)
+    x, y = [*seen[:, None], *made], np.concatenate([np.ones(len(seen)), labels])
     held_out = np.random.default_rng(7).random(len(x)) < 0.3
     network = CharacterNetwork()
-    network.train(x[~held_out], y[~held_out])
-    network.calibrate(x[held_out], y[held_out], recall)
+    network.train(*_stacked([w for w, out in zip(x, held_out) if not out]), y[~held_out])
+    network.calibrate(*_stacked([w for w, out in zip(x, held_out) if out]), y[held_out], recall)
     return network
 
 
@@ -225,7 +274,7 @@ class SecretScanner:
                     codes.append(encode_finding(text, s, e))
                     places.append((i, s, e))
         if places:
-            for (i, s, e), p in zip(places, self.network.probability(np.array(codes)).tolist()):
+            for (i, s, e), p in zip(places, self.network.probability(*_stacked(codes)).tolist()):
                 if p >= self.network.threshold:
                     spans[i].append((s, e, "learned"))
         return [sorted(found, key=lambda x: (x[0], KINDS.index(x[2]))) for found in spans]
