@@ -5,8 +5,9 @@ convolutional network judges every other long token with its surroundings, so
 that keys in forms no pattern names are found too.  It is trained on labelled
 findings: tokens of the corpus, labelled by whether a fixed pattern covers
 them, and made-up examples of further key formats and of harmless identifiers.
-Scores are calibrated on held-out findings.  Of the thresholds that find the
-wanted share of the held-out secrets, one with the fewest false alarms is used.
+Scores are calibrated on held-out findings that no fixed pattern covers, since
+the network judges only such tokens in a scan.  Of the thresholds that find the
+wanted share of these secrets, one with the fewest false alarms is used.
 """
 
 from __future__ import annotations
@@ -83,10 +84,11 @@ def encode_finding(text: str, start: int, end: int) -> np.ndarray:
     return np.hstack([np.tile(before, (len(windows), 1)), windows, np.tile(after, (len(windows), 1))])
 
 
-def made_up_findings(n: int, seed: int = 5) -> tuple[list[np.ndarray], np.ndarray]:
+def made_up_findings(n: int, seed: int = 5, uncovered: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
     """Labelled examples; every credential and name here is random text.
 
     Some stand in a long path, as a scan sees a link that holds a key.
+    ``uncovered`` leaves out those that a fixed pattern covers.
     """
     rng = random.Random(seed)
     letters, hexes = string.ascii_letters + string.digits, "0123456789abcdef"
@@ -121,7 +123,7 @@ def made_up_findings(n: int, seed: int = 5) -> tuple[list[np.ndarray], np.ndarra
             token = path() + token + rng.choice(["", "", f"/{word()}", f"/{word()}/{word()}.html"])
         text = lead + token + rng.choice(["", ".", "'", ",", ")"]) + rng.choice([" ", "\n"]) + " ".join(word() for _ in range(3))
         found = [(a, b) for a, b in candidate_spans(text) if a < len(lead) + len(token) and len(lead) < b]
-        if found:
+        if found and not (uncovered and any(s < found[0][1] and found[0][0] < e for s, e, _ in pattern_spans(text))):
             rows.append(encode_finding(text, *found[0]))
             labels.append(secret)
     return rows, np.array(labels, dtype=float)
@@ -197,7 +199,7 @@ class CharacterNetwork:
         secret, harmless = np.sort(p[y == 1]), p[y == 0]
         strictest = secret[int((1 - recall) * len(secret))] if len(secret) else 1.0
         # No lower than needed to keep out what the strictest one keeps out.
-        self.threshold = max(0.5, (strictest + harmless[harmless < strictest].max(initial=0.0)) / 2)
+        self.threshold = (strictest + harmless[harmless < strictest].max(initial=0.0)) / 2
 
 
 def _long_tokens(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -243,11 +245,10 @@ def _stacked(findings: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def train_network(docs: DataFrame, findings: int = TRAINING_FINDINGS, recall: float = RECALL) -> CharacterNetwork:
     seen, (made, labels) = corpus_findings(docs, findings), made_up_findings(findings)
-    x, y = [*seen[:, None], *made], np.concatenate([np.ones(len(seen)), labels])
-    held_out = np.random.default_rng(7).random(len(x)) < 0.3
     network = CharacterNetwork()
-    network.train(*_stacked([w for w, out in zip(x, held_out) if not out]), y[~held_out])
-    network.calibrate(*_stacked([w for w, out in zip(x, held_out) if out]), y[held_out], recall)
+    network.train(*_stacked([*seen[:, None], *made]), np.concatenate([np.ones(len(seen)), labels]))
+    held_out, labels = made_up_findings(findings, seed=6, uncovered=True)
+    network.calibrate(*_stacked(held_out), labels, recall)
     return network
 
 
