@@ -90,7 +90,8 @@ def _send(docs: DataFrame, span: int, buckets: int, frequent: np.ndarray) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, _ in chunks(batches, "text", CHUNK_BYTES):
             names = list(zip(rows.column(0).to_pylist(), rows.column(2).to_pylist()))
-            by_order = sorted(range(len(names)), key=lambda i: _order(*names[i]))
+            # Exact copies of a row are one document; a copy is no repeat of itself.
+            by_order = sorted({name: i for i, name in enumerate(names)}.values(), key=lambda i: _order(*names[i]))
             names = [names[i] for i in by_order]
             # In this order, an earlier window stands further ahead.
             data, offsets = flat_bytes(rows.column(1).take(pa.array(by_order, pa.int64())))
