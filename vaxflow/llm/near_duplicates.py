@@ -166,11 +166,17 @@ def _shingle_rows(sets: DataFrame) -> DataFrame:
 
 
 def _shared_sizes(sets: DataFrame) -> DataFrame:
-    """Per class: set size, and how many of its shingles another set has too."""
+    """Per class: set size, and how many of its shingles another set has too.
+
+    If rows with different texts share the ``doc_id`` of a class, each size
+    has a row, and the number is an upper bound.
+    """
     lone = (_shingle_rows(sets).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("class_id").alias("class_id"))
             .filter("n = 1").groupBy("class_id").agg(F.count(F.lit(1)).alias("lone")))
-    return (sets.select("class_id", (F.octet_length("shingles") / 8).cast("long").alias("size")).join(lone, "class_id", "left")
-            .select("class_id", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("common")))
+    sizes = (sets.select("class_id", (F.octet_length("shingles") / 8).cast("long").alias("size"))
+             .groupBy("class_id").agg(F.sum("size").alias("held"), F.collect_set("size").alias("sizes")))
+    return (sizes.join(lone, "class_id", "left").select("class_id", "held", "lone", F.explode("sizes").alias("size"))
+            .select("class_id", "size", F.least("size", F.col("held") - F.coalesce("lone", F.lit(0))).alias("common")))
 
 
 def _possible_pairs(open_classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -180,13 +186,16 @@ def _possible_pairs(open_classes: DataFrame, sets: DataFrame, percent: int) -> D
     sets, each sorted from its rarest shingle to its most frequent, share one
     near the start, and enough can follow it in both.  Edited copies of one
     text start with their own edits, so they meet only if they share some.
+    Rows that share a ``class_id`` are sorted as one set, each shingle once;
+    the start then grows by what the set holds beyond ``size``.
     """
     rows = _shingle_rows(sets.join(open_classes.select("class_id"), "class_id", "left_semi"))
     frequency = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
-    sorted_sets = rows.join(frequency, "shingle").groupBy("class_id").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("sorted"))
-    start = F.slice("sorted", F.lit(1), (F.floor(F.col("size") * (100 - percent) / 100) + 1).cast("int"))
-    heads = (sorted_sets.join(open_classes, "class_id").select("class_id", "size", "component", F.posexplode(start).alias("at", "item"))
-             .filter("item.n > 1").select("class_id", "component", "size", (F.col("size") - F.col("at")).alias("left"), F.col("item.shingle").alias("shingle")))
+    sorted_sets = rows.join(frequency, "shingle").groupBy("class_id").agg(F.array_sort(F.collect_set(F.struct("n", "shingle"))).alias("sorted"))
+    held = F.size("sorted")
+    start = F.slice("sorted", F.lit(1), (held - F.col("size") + F.floor(F.col("size") * (100 - percent) / 100) + 1).cast("int"))
+    heads = (sorted_sets.join(open_classes, "class_id").select("class_id", "size", "component", held.alias("held"), F.posexplode(start).alias("at", "item"))
+             .filter("item.n > 1").select("class_id", "component", "size", (F.col("held") - F.col("at")).alias("left"), F.col("item.shingle").alias("shingle")))
     a, b = heads.alias("a"), heads.alias("b")
     fits = F.least("a.left", "b.left") * (100 + percent) >= percent * (F.col("a.size") + F.col("b.size"))
     return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class_id") < F.col("b.class_id"))
