@@ -41,6 +41,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "
 #: Elements that a new one of the listed tags closes.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}, "body": {"head"}}
+#: Elements that can stand in a head; any other, or text, ends it.
+IN_HEAD = {"html", "base", "link", "meta", "title", "style", "script", "noscript", "template"}
 HOLDS = {"ul", "ol", "dl", "table", "div", "section", "article", "main", "body", "td", "blockquote"}
 
 #: Words in attributes that speak against and for main text.
@@ -72,6 +74,8 @@ def parse(source: str) -> Page:
     while True:
         found = _TAG.search(source, at)
         piece = source[at:found.start()] if found else source[at:]
+        if page.tag[stack[-1]] == "head" and piece.strip():
+            stack.pop()
         if piece and not any(page.tag[n] in SILENT for n in stack[1:]):
             page.pieces.append((stack[-1], block, piece))
         if not found:
@@ -80,6 +84,8 @@ def parse(source: str) -> Page:
         if not found[2]:
             continue
         tag = found[2].lower()
+        if page.tag[stack[-1]] == "head" and not found[1] and tag not in IN_HEAD:
+            stack.pop()
         if tag not in INLINE:
             block += 1
         if tag == "br":
