@@ -106,19 +106,19 @@ class LanguageMixture:
             shares = np.add.reduceat(part, first) / count[:, None]
         return shares, np.add.reduceat(np.log((shares[owner] * chance).sum(axis=1)), first)
 
-    def estimate(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The leading language of each text, and its share of the words."""
+    def estimate(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Each text's share of words in every language; zero if not selected."""
         scores, counts = self._word_scores(data, offsets)
-        best, share = np.zeros(len(counts), dtype=np.int64), np.zeros(len(counts))
+        found = np.zeros((len(counts), len(self.names)))
         texts = np.flatnonzero(counts)
         if not len(texts):
-            return best, share
+            return found
         count = counts[texts]
         chance = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -30))
         alone = np.add.reduceat(np.log(chance), np.cumsum(count) - count)
-        best[texts], share[texts] = alone.argmax(axis=1), 1.0
+        found[texts, alone.argmax(axis=1)] = 1.0
         if len(self.names) == 1:
-            return best, share
+            return found
         owner = np.repeat(np.arange(len(texts)), count)
         rank = np.argsort(-self._shares(chance, owner, count, np.ones((len(texts), len(self.names))))[0], axis=1)
         reached, going = alone.max(axis=1), np.arange(len(texts))
@@ -131,19 +131,21 @@ class LanguageMixture:
             better = likelihood - reached[going] > PENALTY * np.log(count[going] + 1)
             going, shares = going[better], shares[better]
             reached[going] = likelihood[better]
-            best[texts[going]], share[texts[going]] = shares.argmax(axis=1), shares.max(axis=1)
+            found[texts[going]] = shares
             if not len(going):
                 break
-        return best, share
+        return found
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The main language of each document, learned from ``labelled``.
+    """The languages of each document, learned from ``labelled``.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``.  Returns ``doc_id``,
-    ``lang_pred`` and ``score`` (the language's share of the text), one row
-    per input row.  A text that is NULL or has no letter is ``und``, and so is
-    every text if nothing is labelled.
+    ``lang_pred``, ``score`` (the language's share of the text) and
+    ``languages`` (``lang`` and ``share`` of every language in the text, the
+    largest share first), one row per input row.  A text that is NULL or has
+    no letter is ``und`` and has no languages, and so is every text if nothing
+    is labelled.
     """
     counted = trigram_counts(labelled).toArrow()
     names = sorted(set(counted.column("lang").to_pylist()))
@@ -151,23 +153,30 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     table[np.searchsorted(names, counted.column("lang").to_pylist()) if names else [], counted.column("slot").to_numpy()] = \
         counted.column("n").to_numpy()
     model = docs.sparkSession.sparkContext.broadcast(LanguageMixture(names, table) if names else None)
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
+                           T.StructField("languages", T.ArrayType(T.StructType([T.StructField("lang", T.StringType()), T.StructField("share", T.DoubleType())])))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixture = model.value
         for rows, data, offsets in chunks(batches, "text", 1 << 20):
             if mixture is None:
-                found, share = [UNKNOWN] * rows.num_rows, np.zeros(rows.num_rows)
+                found, shares = [UNKNOWN] * rows.num_rows, np.zeros((rows.num_rows, 0))
             else:
-                best, share = mixture.estimate(data, offsets)
-                found = [mixture.names[i] for i in best.tolist()]
+                shares = mixture.estimate(data, offsets)
+                found = [mixture.names[i] for i in shares.argmax(axis=1).tolist()]
                 latin = np.concatenate([[0], np.cumsum((_LETTERS[data] != 32) & (data < 128))])[offsets]
                 for i in np.flatnonzero(np.diff(latin) == 0).tolist():
                     text = data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace")
                     if not any(c.isalpha() for c in text):
-                        found[i], share[i] = UNKNOWN, 0.0
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(found, pa.string()), pa.array(share, pa.float64())],
-                                             names=schema.names)
+                        found[i], shares[i] = UNKNOWN, 0.0
+            ranked = np.argsort(-shares, axis=1, kind="stable")
+            ordered = np.take_along_axis(shares, ranked, axis=1)
+            selected = ordered > 0
+            lang = pa.array([mixture.names[i] for i in ranked[selected].tolist()], pa.string())
+            each = pa.StructArray.from_arrays([lang, pa.array(ordered[selected], pa.float64())], names=["lang", "share"])
+            ends = np.concatenate([[0], np.cumsum(selected.sum(axis=1))]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(found, pa.string()), pa.array(shares.max(axis=1, initial=0.0), pa.float64()),
+                                              pa.ListArray.from_arrays(ends, each)], names=schema.names)
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
