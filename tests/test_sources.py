@@ -9,7 +9,7 @@ from vaxflow.plans import load
 from vaxflow.schema import CLEAN_TABLES, RAW_TABLES
 from vaxflow.sources.jdbc import jdbc_options
 from vaxflow.sources.raw import RawSchemaError, read_raw, workbook_ingest
-from vaxflow.sources.store import TableStore
+from vaxflow.sources.tables import SavedTables
 
 
 def test_workbook_ingest_counts(spark, small):
@@ -50,16 +50,22 @@ def test_workbook_ingest_fails_on_a_part_file_without_a_column(spark, small):
         workbook_ingest(spark, base)
 
 
-def test_store_replaces_and_hides_partial_writes(spark):
-    root = tempfile.mkdtemp(prefix="store-")
-    store = TableStore(spark, root)
-    store.write("t", spark.range(5))
-    store.write("t", spark.range(3))
-    assert store.read("t").count() == 3
-    # a write that never committed is invisible
-    spark.range(100).write.parquet(os.path.join(root, "t", "v-unfinished"))
-    assert store.read("t").count() == 3
-    assert not store.has("u")
+def unfinished(df, root, table):
+    """A write that stopped before Spark called it complete, newer than all others."""
+    path = os.path.join(root, table, "9-unfinished")
+    df.write.parquet(path)
+    os.remove(os.path.join(path, "_SUCCESS"))
+
+
+def test_newest_complete_version_is_the_table(spark):
+    root = tempfile.mkdtemp(prefix="tables-")
+    saved = SavedTables(spark, root)
+    assert (saved.write("t", spark.range(5)), saved.write("t", spark.range(3), label="a/b-c")) == (5, 3)
+    unfinished(spark.range(100), root, "t")
+    assert saved.read("t").count() == 3
+    assert saved.read_all("t", spark.range(1).schema).count() == 8
+    assert len(saved.versions("t", label="a/b-c")) == 1 and not saved.versions("t", label="c")
+    assert not saved.has("u") and saved.read_all("u", spark.range(1).schema).isEmpty()
 
 
 def test_load_writes_all_tables_and_resume_finishes(spark, small):
@@ -73,20 +79,20 @@ def test_load_writes_all_tables_and_resume_finishes(spark, small):
     # a second load replaces rather than appends
     again = {r.table: r.rows for r in load.campaign_load(spark, small, out).collect()}
     assert again == full
-    assert TableStore(spark, out).read("vaccinepatients").count() == raw["vaccinepatients"]
+    assert SavedTables(spark, out).read("vaccinepatients").count() == raw["vaccinepatients"]
     # a stopped load: only the first table written, plus an unfinished write
     stopped = tempfile.mkdtemp(prefix="stopped-")
-    store = TableStore(spark, stopped)
-    store.write("manufacturer", TableStore(spark, out).read("manufacturer"))
-    spark.range(7).write.parquet(os.path.join(stopped, "patients", "v-unfinished"))
+    store = SavedTables(spark, stopped)
+    store.write("manufacturer", SavedTables(spark, out).read("manufacturer"))
+    unfinished(spark.range(7), stopped, "patients")
     resumed = {r.table: r.rows for r in load.load_resume_after_stop(spark, small, stopped).collect()}
     assert resumed == full
     for name in CLEAN_TABLES:
-        assert canonical(store.read(name).collect()) == canonical(TableStore(spark, out).read(name).collect())
+        assert canonical(store.read(name).collect()) == canonical(SavedTables(spark, out).read(name).collect())
     # resuming a finished load changes nothing
-    before = store.commits().count()
+    before = [store.versions(name) for name in CLEAN_TABLES]
     load.load_resume_after_stop(spark, small, stopped)
-    assert store.commits().count() == before
+    assert [store.versions(name) for name in CLEAN_TABLES] == before
 
 
 def test_stopped_rerun_over_changed_tables_equals_a_fresh_load(spark, small, monkeypatch):
@@ -94,49 +100,34 @@ def test_stopped_rerun_over_changed_tables_equals_a_fresh_load(spark, small, mon
     spark.read.parquet(os.path.join(small, "manufacturer.parquet")).limit(1).write.parquet(os.path.join(changed, "manufacturer.parquet"))
     out, fresh = tempfile.mkdtemp(prefix="rerun-"), tempfile.mkdtemp(prefix="fresh-")
     load.campaign_load(spark, changed, out)
-    write = TableStore.write
+    write = SavedTables.write
 
-    def stop_at_patients(self, table, df):
+    def stop_at_patients(self, table, df, label=None):
         if table == "patients":
             raise KeyboardInterrupt
-        return write(self, table, df)
+        return write(self, table, df, label)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(TableStore, "write", stop_at_patients)
+        patch.setattr(SavedTables, "write", stop_at_patients)
         load.campaign_load(spark, small, out)
     resumed = load.load_resume_after_stop(spark, small, out).collect()
     assert canonical(resumed) == canonical(load.campaign_load(spark, small, fresh).collect())
     for name in CLEAN_TABLES:
-        assert canonical(TableStore(spark, out).read(name).collect()) == canonical(TableStore(spark, fresh).read(name).collect())
-
-
-def test_replayed_batch_counts_once_also_after_folding(spark):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
-    schema = spark.range(1).schema
-
-    def total():
-        return sorted(r.id for r in store.read_with_deltas("t", schema).collect())
-
-    for batch in range(4):
-        store.append_delta("t", spark.range(batch, batch + 1), batch)
-    store.fold("t", schema, lambda rows: rows, before=3, at=3)
-    assert store.has("t") and total() == [0, 1, 2, 3]
-    store.append_delta("t", spark.range(3, 4), 3)
-    assert total() == [0, 1, 2, 3]
+        assert canonical(SavedTables(spark, out).read(name).collect()) == canonical(SavedTables(spark, fresh).read(name).collect())
 
 
 def test_report_suite_counts(spark, small):
     out = tempfile.mkdtemp(prefix="reports-")
     rows = {r.report: r.rows for r in load.report_suite(spark, small, out).collect()}
     assert len(rows) == 9 and all(v is not None for v in rows.values())
-    assert TableStore(spark, out).read("report_outcomes").filter("error IS NOT NULL").isEmpty()
+    assert SavedTables(spark, out).read("report_outcomes").filter("error IS NOT NULL").isEmpty()
 
 
 def test_saved_results_are_replaced(spark, small):
     out = tempfile.mkdtemp(prefix="saved-")
     first = load.saved_results_write(spark, small, out).collect()
     assert canonical(load.saved_results_write(spark, small, out).collect()) == canonical(first)
-    assert {r.table: r.rows for r in first}["patient_symptoms"] == TableStore(spark, out).read("patient_symptoms").count()
+    assert {r.table: r.rows for r in first}["patient_symptoms"] == SavedTables(spark, out).read("patient_symptoms").count()
 
 
 def test_jdbc_options():

@@ -3,11 +3,11 @@ import tempfile
 
 import pytest
 
-from tests.conftest import assert_matches_sql, canonical, duckdb_rows
+from tests.conftest import assert_matches_sql, canonical
 from vaxflow.plans.logistics import LATEST_LEGS_SQL
 from vaxflow.plans.clean import DIAGNOSIS_DATE_REPAIR_SQL
 from vaxflow.sources.raw import read_raw
-from vaxflow.sources.store import TableStore
+from vaxflow.sources.tables import SavedTables
 from vaxflow.streaming import feeds as S
 
 
@@ -52,22 +52,30 @@ def test_critical_alerts(spark, small):
     assert_matches_sql(S.stream_critical_alerts(spark, small), small, sql)
 
 
-def test_closed_days_are_those_past_their_bound(spark, small):
-    # Only what was entered by the end of May has arrived so far.
+CLOSED_SQL = """WITH arrived AS (SELECT *, CAST(CAST(date AS DATE) AS TIMESTAMP) + INTERVAL 8 DAY AS bound
+            FROM vaccinepatients WHERE entered < '{until}')
+        SELECT location, CAST(date AS DATE) AS date, count(*) FILTER (WHERE entered < bound) AS doses
+        FROM arrived WHERE bound <= (SELECT max(entered) FROM arrived) GROUP BY 1, 2"""
+
+
+def test_closed_days(spark, small):
+    assert_matches_sql(S.stream_dose_counts_with_lateness_closed_days(spark, small), small, CLOSED_SQL.format(until="9999-01-01"))
+
+
+def test_days_close_while_the_feed_comes_in(spark, small):
+    # Three files, each with what was entered in some months.
     base, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="lateness-")
-    arrived = read_raw(spark, small, "vaccinepatients").filter("entered < '2021-06-01'")
-    arrived.write.parquet(os.path.join(base, "vaccinepatients.parquet"))
-    counts = S.stream_dose_counts_with_lateness(spark, base, out=out)
-    closed = {r.date for r in TableStore(spark, out).read("closed_days").collect()}
-    _, days = duckdb_rows(small, """WITH arrived AS (SELECT * FROM vaccinepatients WHERE entered < '2021-06-01')
-        SELECT DISTINCT CAST(date AS DATE), CAST(date AS DATE) + INTERVAL 8 DAY <= (SELECT max(entered) FROM arrived)
-        FROM arrived WHERE date IS NOT NULL""")
-    assert closed == {day for day, is_closed in days if is_closed}
-    assert 0 < len(closed) < counts.select("date").distinct().count()
+    months = ["2021-01-01", "2021-04-01", "2021-06-01", "2021-09-01"]
+    for start, end in zip(months, months[1:]):
+        part = read_raw(spark, small, "vaccinepatients").filter(f"entered >= '{start}' AND entered < '{end}'")
+        part.coalesce(1).write.mode("append").parquet(os.path.join(base, "vaccinepatients.parquet"))
+        closed = S.stream_dose_counts_with_lateness_closed_days(spark, base, out=out, files_per_batch=1)
+        assert_matches_sql(closed, small, CLOSED_SQL.format(until=end))
+    assert len(SavedTables(spark, out).versions("closed_days")) >= 3
 
 
 JOBS = [(S.stream_event_attendance, "vaccinepatients"), (S.stream_dose_counts_with_lateness, "vaccinepatients"),
-        (S.stream_entry_rate, "vaccinepatients"), (S.stream_patient_status, "vaccinepatients"),
+        (S.stream_dose_counts_with_lateness_closed_days, "vaccinepatients"), (S.stream_entry_rate, "vaccinepatients"), (S.stream_patient_status, "vaccinepatients"),
         (S.stream_batch_location, "transportation_log"), (S.stream_critical_alerts, "diagnosis")]
 
 

@@ -58,6 +58,22 @@ def sequence_id(df: DataFrame, order: str | Sequence[str] | Sequence[Column], na
     return df.withColumn(name, (F.row_number().over(w) - 1 + start).cast("int"))
 
 
+def place_in_group(df: DataFrame, group: Sequence[str], coarse: str, fine: str | Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows 0, 1, ... by ``coarse``, then by ``fine``.
+
+    Rows are numbered within one ``coarse`` value, and the rows before it come
+    from counts per value.  So a group that holds a third of all rows is spread
+    over as many tasks as it has ``coarse`` values.  Rows with a NULL group key
+    or ``coarse`` value are left out.
+    """
+    counts = df.groupBy(*group, coarse).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*group).orderBy(coarse).rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(*group, coarse, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(*group, coarse).orderBy(*_cols(fine)))
+    return (df.withColumn("_within", within).join(before, [*group, coarse])
+            .withColumn(name, F.col("_before") + F.col("_within") - 1).drop("_before", "_within"))
+
+
 def top_k_per_group(df: DataFrame, group: str | Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """At most ``k`` rows per group, first by ``order``."""
     w = Window.partitionBy(*_cols(group)).orderBy(*order)

@@ -79,8 +79,12 @@ def build_workon(roster: DataFrame, shifts: DataFrame) -> DataFrame:
 def build_events(vaccinations: DataFrame, shifts: DataFrame) -> DataFrame:
     """Vaccination events with the shift id of their station and weekday, or
     NULL.  ``shifts`` should come from ``checked_shifts``."""
-    ev = vaccinations.select(calendar_date("date").alias("date"), F.col("location").alias("station"), "batchid")
-    return (_match_shift(ev, shifts, "station", weekday_name("date"))
+    return match_events(vaccinations.select(calendar_date("date").alias("date"), F.col("location").alias("station"), "batchid"), shifts)
+
+
+def match_events(events: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Clean events (date, station, batchid) with their shift ids."""
+    return (_match_shift(events, shifts, "station", weekday_name("date"))
             .select("date", "station", "batchid", F.col("shiftid").cast("int")))
 
 
@@ -115,9 +119,12 @@ def _clean_select(table: str, df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def clean_tables(c: Campaign) -> dict[str, DataFrame]:
-    """The thirteen clean tables as lazy plans over the raw ones."""
-    shifts = checked_shifts(build_shift_dimension(c.roster_in_file_order()))
+def clean_tables(c: Campaign, shifts: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The thirteen clean tables as lazy plans over the raw ones.
+
+    ``shifts`` gives shift ids that are already fixed; by default they are
+    numbered from the roster."""
+    shifts = checked_shifts(build_shift_dimension(c.roster_in_file_order()) if shifts is None else shifts)
     out: dict[str, DataFrame] = {}
     for name in RAW_TABLES:
         if name in ("shifts", "vaccinations", "diagnosis"):

@@ -2,10 +2,10 @@
 
 The load reads the twelve raw tables (failing before any write if one is
 missing or has the wrong schema), cleans them, audits their keys, and
-writes the thirteen clean tables parents first into a committed table store.
-Because a table only becomes visible when its write commits, a load that
-stops part way can be finished by ``load_resume_after_stop`` without
-duplicating or half-writing any table.
+writes the thirteen clean tables parents first.  Every table is a Parquet
+folder of its own, and readers take only complete ones, so a load that stops
+part way can be finished by ``load_resume_after_stop`` without duplicating or
+half-writing any table.
 """
 
 from __future__ import annotations
@@ -13,28 +13,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vaxflow.plans import coverage, logistics, quality, safety, staffing
 from vaxflow.plans.clean import clean_tables
 from vaxflow.schema import CLEAN_TABLES, LOAD_TIERS, RAW_TABLES
 from vaxflow.session import checkpoint_root, results_root
 from vaxflow.sources.raw import Campaign, check_raw_schema
-from vaxflow.sources.store import TableStore
-
-COUNTS_SCHEMA = "table string, rows bigint"
-
+from vaxflow.sources.tables import SavedTables
 
 def default_load_root(spark: SparkSession) -> str:
     return os.path.join(checkpoint_root(spark), "vaxflow", "campaign")
 
 
-def _written(store: TableStore, tables, since: str = "") -> DataFrame:
-    wanted = list(tables)
-    return (store.snapshots(since).filter(F.col("table").isin(wanted))
-            .select("table", F.col("rows").cast("bigint")))
-
-
 def campaign_load(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Load the campaign: read, check, clean, audit and write the thirteen
     clean tables in parent-first tiers under ``out``.
@@ -47,7 +37,7 @@ def campaign_load(spark: SparkSession, base: str, out: str | None = None) -> Dat
     """
     for name in RAW_TABLES:
         check_raw_schema(spark, base, name)
-    store = TableStore(spark, out or default_load_root(spark))
+    store = SavedTables(spark, out or default_load_root(spark))
     started = store.start_load()
     store.write("primary_key_audit", quality.primary_key_audit(spark, base))
     store.write("foreign_key_audit", quality.foreign_key_audit(spark, base))
@@ -55,23 +45,22 @@ def campaign_load(spark: SparkSession, base: str, out: str | None = None) -> Dat
     for tier in LOAD_TIERS:
         for name in tier:
             store.write(name, tables[name])
-    return _written(store, CLEAN_TABLES, started)
+    return store.rows(CLEAN_TABLES, started)
 
 
 def load_resume_after_stop(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Finish a load that stopped part way under ``out``.
 
-    Tables that the load which started last has committed are complete and
-    kept; those of earlier loads are out of date and written anew, like a
-    table whose write stopped before it committed.  Remaining
-    tables are written in tier order, after the key audits if those had not
+    Tables that the load which started last has completed are kept; those of
+    earlier loads are out of date and written anew, like a table whose write
+    stopped part way.  Remaining tables are written in tier order, after the key audits if those had not
     been stored.  Running it on a finished load writes nothing.
     """
     for name in RAW_TABLES:
         check_raw_schema(spark, base, name)
-    store = TableStore(spark, out or default_load_root(spark))
+    store = SavedTables(spark, out or default_load_root(spark))
     started = store.last_load()
-    done = {r.table for r in store.snapshots(started).select("table").collect()}
+    done = {name for name in ("primary_key_audit", "foreign_key_audit", *CLEAN_TABLES) if store.versions(name, started)}
     if "primary_key_audit" not in done:
         store.write("primary_key_audit", quality.primary_key_audit(spark, base))
     if "foreign_key_audit" not in done:
@@ -81,7 +70,7 @@ def load_resume_after_stop(spark: SparkSession, base: str, out: str | None = Non
         for name in tier:
             if name not in done:
                 store.write(name, tables[name])
-    return _written(store, CLEAN_TABLES, started)
+    return store.rows(CLEAN_TABLES, started)
 
 
 # -- saved results -------------------------------------------------------------------------
@@ -90,7 +79,7 @@ def saved_results_write(spark: SparkSession, base: str, out: str | None = None)
     """Store the three result tables the analyses save (patient_symptoms,
     patientvaccineinfo, relafrequency), replacing earlier copies."""
     c = Campaign(spark, base)
-    store = TableStore(spark, out or results_root(spark))
+    store = SavedTables(spark, out or results_root(spark))
     saved = {
         "patient_symptoms": safety.patient_symptoms_frame(c),
         "patientvaccineinfo": coverage.dose_history_frame(c),
@@ -98,7 +87,7 @@ def saved_results_write(spark: SparkSession, base: str, out: str | None = None)
     }
     for name, df in saved.items():
         store.write(name, df)
-    return _written(store, saved)
+    return store.rows(saved)
 
 
 # -- suites -------------------------------------------------------------------------------------
@@ -122,7 +111,7 @@ def report_suite(spark: SparkSession, base: str, out: str | None = None) -> Data
     report that fails gets NULL rows and does not stop the others; the table
     ``report_outcomes`` holds its error, which tells that the report's stored
     result is from an earlier run."""
-    store = TableStore(spark, out or os.path.join(results_root(spark), "reports"))
+    store = SavedTables(spark, out or os.path.join(results_root(spark), "reports"))
     rows = []
     for name, report in REPORTS:
         try:
@@ -141,7 +130,7 @@ def analysis_suite(spark: SparkSession, base: str, cases, out: str | None = None
     the saved patient_symptoms, the dose curves from the saved
     patientvaccineinfo).  Returns one row per analysis with its row count."""
     c = Campaign(spark, base)
-    store = TableStore(spark, out or results_root(spark))
+    store = SavedTables(spark, out or results_root(spark))
     store.write("patient_symptoms", safety.patient_symptoms_frame(c))
     store.write("patientvaccineinfo", coverage.dose_history_frame(c))
     store.write("relafrequency", safety.symptom_frequency_matrix_frame(c))

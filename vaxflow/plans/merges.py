@@ -1,11 +1,10 @@
-"""Incremental tables kept up to date by merging new slices of data.
+"""Tables kept up to date by merging new slices of data.
 
-Each merge appends the slice, already reduced to one row per key, as a
-delta of the stored table; reading folds the deltas with an idempotent
-aggregation (a minimum, or the latest rows per key).  Merging a slice twice,
-in any order, therefore changes nothing, and a merge costs work in
-proportion to the slice, not to the table.  Each merge first folds the deltas
-into a new snapshot if they have piled up.
+Each merge reduces its slice to one row per key and adds it to the saved table.
+Reading the table combines all slices in the same way: it takes the earliest
+entry, or the latest arrivals, of each key.  Merging a slice twice, in any
+order, therefore changes nothing, and a merge costs work in proportion to the
+slice, not to the table.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from vaxflow.functions.dates import calendar_date
 from vaxflow.operators.windows import latest_per_key
 from vaxflow.session import new_run_folder
 from vaxflow.sources.raw import read_raw
-from vaxflow.sources.store import TableStore
+from vaxflow.sources.tables import SavedTables
 
 BATCH_LOCATION_SCHEMA = T.StructType([
     T.StructField("batchid", T.StringType()), T.StructField("arrival", T.StringType()),
@@ -33,68 +32,36 @@ DOSE_RECORD_SCHEMA = T.StructType([
 ])
 
 
-def _default_root(spark: SparkSession, name: str) -> str:
-    """A fresh table when the caller names none; pass ``out`` to keep merging
-    into the same stored table across runs."""
-    return new_run_folder(spark, name)
-
-
-# -- batch locations ---------------------------------------------------------------------
-
 def latest_arrivals(legs: DataFrame) -> DataFrame:
     """Distinct (batchid, arrival, datearr) at each batch's latest datearr."""
     return latest_per_key(legs.select("batchid", "arrival", "datearr"), "batchid", "datearr").distinct()
 
 
-def merge_batch_legs(store: TableStore, legs: DataFrame, table: str = "batch_location") -> int:
-    """Merge a slice of shipment legs into the stored batch location table."""
-    store.fold(table, BATCH_LOCATION_SCHEMA, latest_arrivals)
-    return store.append_delta(table, latest_arrivals(legs))
-
-
-def read_batch_locations(store: TableStore, table: str = "batch_location") -> DataFrame:
-    return latest_arrivals(store.read_with_deltas(table, BATCH_LOCATION_SCHEMA))
-
-
 def batch_location_merge(spark: SparkSession, base: str, slices: Iterable[DataFrame] | None = None,
                          out: str | None = None) -> DataFrame:
-    """Keep a stored table of each batch's last arrival up to date by merging
+    """Keep a saved table of each batch's last arrival up to date by merging
     slices of shipment legs one after another (the whole log when no slices
-    are given); returns the table after the last merge."""
-    store = TableStore(spark, out or _default_root(spark, "batch-location"))
+    are given); returns the table after the last merge.  Pass ``out`` to keep
+    merging into the same table across runs."""
+    saved = SavedTables(spark, out or new_run_folder(spark, "batch-location"))
     for legs in (slices if slices is not None else [read_raw(spark, base, "transportation_log")]):
-        merge_batch_legs(store, legs)
-    return read_batch_locations(store)
+        saved.write("batch_location", latest_arrivals(legs))
+    return latest_arrivals(saved.read_all("batch_location", BATCH_LOCATION_SCHEMA))
 
 
-# -- dose records --------------------------------------------------------------------------
-
-def dose_keys(rows: DataFrame) -> DataFrame:
-    """Dose rows reduced to one row per (calendar date, location, patient)."""
-    return (rows.groupBy(calendar_date("date").alias("date"), "location", "patientssno")
-            .agg(F.min("entered").alias("first_entered")))
-
-
-def upsert_doses(store: TableStore, rows: DataFrame, table: str = "dose_records") -> int:
-    """Upsert a slice of dose rows into the stored dose table."""
-    store.fold(table, DOSE_RECORD_SCHEMA, _first_entries)
-    return store.append_delta(table, dose_keys(rows))
-
-
-def _first_entries(rows: DataFrame) -> DataFrame:
+def first_entries(rows: DataFrame) -> DataFrame:
+    """One row per (date, location, patient) with its earliest ``first_entered``."""
     return rows.groupBy("date", "location", "patientssno").agg(F.min("first_entered").alias("first_entered"))
 
 
-def read_doses(store: TableStore, table: str = "dose_records") -> DataFrame:
-    return _first_entries(store.read_with_deltas(table, DOSE_RECORD_SCHEMA))
-
-
 def dose_records_upsert(spark: SparkSession, base: str, slices: Iterable[DataFrame] | None = None,
                         out: str | None = None) -> DataFrame:
-    """Merge arriving dose rows into a stored dose table keyed by date,
-    location and patient, keeping each key's earliest entry time; returns
-    the table after the last merge."""
-    store = TableStore(spark, out or _default_root(spark, "dose-records"))
+    """Merge arriving dose rows into a saved dose table keyed by calendar date,
+    location and patient, keeping each key's earliest entry time; returns the
+    table after the last merge.  Pass ``out`` to keep merging into the same
+    table across runs."""
+    saved = SavedTables(spark, out or new_run_folder(spark, "dose-records"))
     for rows in (slices if slices is not None else [read_raw(spark, base, "vaccinepatients")]):
-        upsert_doses(store, rows)
-    return read_doses(store)
+        saved.write("dose_records", first_entries(rows.select(calendar_date("date").alias("date"), "location", "patientssno",
+                                                              F.col("entered").alias("first_entered"))))
+    return first_entries(saved.read_all("dose_records", DOSE_RECORD_SCHEMA))

@@ -20,7 +20,7 @@ from vaxflow.plans.clean import DIAGNOSIS_DATE_REPAIR_SQL
 from vaxflow.schema import FOREIGN_KEYS, PRIMARY_KEYS, RAW_SCHEMAS, RAW_TABLES, clean_type
 from vaxflow.session import results_root
 from vaxflow.sources.raw import Campaign, read_raw
-from vaxflow.sources.store import TableStore
+from vaxflow.sources.tables import SavedTables
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -164,7 +164,7 @@ def raw_schema_conform(spark: SparkSession, base: str, out: str | None = None) -
         flagged_rows.append(marked.filter("_flagged")
                             .select(F.lit(table).alias("table"),
                                     F.to_json(F.struct(*[F.col(x) for x in df.columns])).alias("raw_values")))
-    TableStore(spark, out or results_root(spark)).write("quarantine", _union(flagged_rows))
+    SavedTables(spark, out or results_root(spark)).write("quarantine", _union(flagged_rows))
     return _union(counts)
 
 

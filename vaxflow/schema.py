@@ -42,6 +42,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+# Events planned for the coming weeks: not part of the campaign's records, so no load writes them.
+RAW_SCHEMAS["planned_vaccinations"] = _struct(("date", TS), ("location", S), ("type", S))
+
 # Raw table name -> clean table name, where they differ.
 TABLE_RENAMES = {"transportation_log": "transportationlog"}
 

@@ -26,7 +26,7 @@ def raw_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def _in_any_case(base: str, name: str) -> str:
+def any_case(base: str, name: str) -> str:
     """A path pattern for the table's name in upper, lower or mixed case."""
     return raw_path(base, "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in name))
 
@@ -38,7 +38,7 @@ def check_raw_schema(spark: SparkSession, base: str, name: str) -> None:
     read.  Of several files, those that seem to hold nothing but NULLs in
     some column are looked at one by one: they may lack that column.
     """
-    path, declared = _in_any_case(base, name), RAW_SCHEMAS[name]
+    path, declared = any_case(base, name), RAW_SCHEMAS[name]
     try:
         table = spark.read.parquet(path)
         _compare(name, table.schema)
@@ -76,7 +76,7 @@ def read_raw(spark: SparkSession, base: str, name: str, *, check: bool = False,
         raise RawSchemaError(f"unknown raw table {name!r}")
     if check:
         check_raw_schema(spark, base, name)
-    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(_in_any_case(base, name))
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(any_case(base, name))
     if with_position:
         df = df.select("*", F.col("_metadata.file_path").alias("_file"),
                        F.col("_metadata.row_index").alias("_row"))
