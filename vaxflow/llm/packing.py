@@ -10,13 +10,14 @@ splitting the work costs at most a few sequences per group.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,49 +31,58 @@ END_OF_DOCUMENT = b"\0\0\0\0"
 #: Pieces one task packs, about.
 GROUP_PIECES = 200_000
 
-# Byte-level BPE splits a text into words before merging.  It always splits
-# after letters and digits that are followed by other characters, and before a
-# single white-space character between two others, so these parts can be
-# encoded one by one.
-_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-_PARTS = re.compile(rf"{_SPACE}?[^\W_]+(?!\w)|{_SPACE}?{_OTHER}+|{_SPACE}+(?={_SPACE}{_OTHER})|{_SPACE}+")
-_KEPT_PARTS, _LONGEST_KEPT_PART = 1_200_000, 40
+# How byte-level BPE splits a text into words before it merges bytes.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
 
-class WordwiseEncoder:
-    """Encodes texts like the tokenizer does, each distinct word only once.
+def byte_level_ranks(model: dict) -> dict[bytes, int] | None:
+    """The byte strings of a byte-level BPE vocabulary with their ids.
 
-    Made for byte-level BPE.  Ids come as little-endian 32-bit integers.
+    None unless ids follow the order of merges, so that ids alone say which
+    merge comes first.
     """
+    vocabulary, merges = model["vocab"], [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+    if any(vocabulary["".join(m)] != 256 + i for i, m in enumerate(merges)):
+        return None
+    # Printable bytes stand for themselves, the others for characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    value = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(map(value.__getitem__, token)): i for token, i in vocabulary.items() if i < 256 + len(merges)}
 
-    _known: dict[int, WordwiseEncoder] = {}
+
+class TextEncoder:
+    """Encodes texts as a tokenizer file says; ids are little-endian 32-bit integers.
+
+    Byte-level BPE files, by far the most common, take a faster way to the same ids.
+    """
+
+    _known: dict[int, TextEncoder] = {}
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.ids: dict[str, bytes] = {}
+        self.tokenizer, parts = Tokenizer.from_str(definition), json.loads(definition)
+        splitter = parts.get("pre_tokenizer") or {}
+        plain = parts["model"]["type"] == "BPE" and not parts.get("normalizer") and _BYTE_LEVEL.items() <= splitter.items()
+        ranks = byte_level_ranks(parts["model"]) if plain else None
+        special = {token["content"]: token["id"] for token in parts["added_tokens"]}
+        self.fast = ranks and tiktoken.Encoding("file", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
     @classmethod
-    def of(cls, definition: str) -> WordwiseEncoder:
-        """The encoder of this worker process, with the words it has met."""
+    def of(cls, definition: str) -> TextEncoder:
+        """This worker process's encoder."""
         key = hash(definition)
         if key not in cls._known:
             cls._known[key] = cls(definition)
         return cls._known[key]
 
-    def _encode(self, parts: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return {part: np.array(e.ids, dtype="<u4").tobytes() for part, e in zip(parts, found)}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.ids) > _KEPT_PARTS:
-            self.ids = {}
-        split = [_PARTS.findall(text) for text in texts]
-        new = set().union(*split).difference(self.ids)
-        once = self._encode([part for part in new if len(part) > _LONGEST_KEPT_PART])
-        self.ids.update(self._encode([part for part in new if len(part) <= _LONGEST_KEPT_PART]))
-        lookup = self.ids if not once else {**{p: self.ids[p] for parts in split for p in parts if p in self.ids}, **once}
-        return [b"".join(map(lookup.__getitem__, parts)) for parts in split]
+    def encode(self, text: str) -> bytes:
+        if self.fast:
+            try:
+                return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+            except ValueError:
+                pass  # A run of very many spaces exceeds the faster way's limits.
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
 def token_pieces(docs: DataFrame, definition: str, longest: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -86,13 +96,12 @@ def token_pieces(docs: DataFrame, definition: str, longest: int = SEQUENCE_TOKEN
         T.StructField(name, T.LongType()) for name in ("start", "length", "ids_crc32")]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder.of(shared.value)
+        encoder = TextEncoder.of(shared.value)
         for rows, data, offsets in chunks(batches, "text"):
             text, edges = data.tobytes(), offsets.tolist()
-            texts = [text[a:b].decode("utf-8", "replace") for a, b in zip(edges[:-1], edges[1:])]
             out = []
-            for row, ids in enumerate(encoder.encode(texts)):
-                ids += END_OF_DOCUMENT
+            for row, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+                ids = encoder.encode(text[a:b].decode("utf-8", "replace")) + END_OF_DOCUMENT
                 total, start = len(ids) // 4, 0
                 for piece in range(-(-total // longest)):
                     length = (total - start) % longest or longest
