@@ -31,7 +31,7 @@ _RUN_BASE_INVERSE = pow(_RUN_BASE, -1, 1 << 64)
 
 # Text is processed in chunks of about this many bytes, so that the working
 # arrays (a few dozen bytes per byte of text) stay small in every task.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 512 << 10
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -57,12 +57,14 @@ _POWERS: dict[int, np.ndarray] = {}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for ``i < n``; grown on demand and kept."""
+    """``base ** i`` modulo 2**64 for ``i < n``; kept up to the length of a chunk."""
     known = _POWERS.get(base)
     if known is None or len(known) < n:
         steps = np.full(max(n, CHUNK_BYTES + 1), base, dtype=np.uint64)
         steps[0] = 1
-        known = _POWERS[base] = np.cumprod(steps, dtype=np.uint64)
+        known = np.cumprod(steps, dtype=np.uint64)
+        if n <= CHUNK_BYTES + 1:
+            _POWERS[base] = known
     return known[:n]
 
 
@@ -89,12 +91,17 @@ class Words:
 
     def hashes(self, lower: bool = False) -> np.ndarray:
         """A 64-bit hash per word; ``lower`` folds A-Z into a-z."""
-        if not len(self.starts):
-            return np.zeros(0, dtype=np.uint64)
-        weighted = _VALUES[lower][self.data]
-        weighted *= _powers(_BASE, len(self.data))
-        sums = np.add.reduceat(weighted, self.starts)
-        return mix(sums * _powers(_BASE_INVERSE, len(self.data))[self.starts])
+        hashes, at = np.zeros(len(self.starts), dtype=np.uint64), 0
+        while at < len(hashes):
+            # A very long text is hashed in slices, cut between words.
+            upto = max(at + 1, int(np.searchsorted(self.ends, self.starts[at] + CHUNK_BYTES, side="right")))
+            first, last = self.starts[at], self.ends[upto - 1]
+            starts = self.starts[at:upto] - first
+            weighted = _VALUES[lower][self.data[first:last]]
+            weighted *= _powers(_BASE, last - first)
+            hashes[at:upto] = mix(np.add.reduceat(weighted, starts) * _powers(_BASE_INVERSE, last - first)[starts])
+            at = upto
+        return hashes
 
     def shingles(self, hashes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of every run of ``k`` words inside one document, and the
