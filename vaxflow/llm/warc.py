@@ -77,7 +77,8 @@ class _Range:
 
     def __init__(self, file: pa.NativeFile, start: int, end: int):
         self.file, self.start, self.length = file, start, end - start
-        self.data = bytearray(file.read_at(self.length, start))
+        # A magic number may begin in the range's last bytes.
+        self.data = bytearray(file.read_at(self.length + len(_MAGIC) - 1, start))
 
     def piece(self, at: int) -> memoryview:
         if at + _STEP > len(self.data):
