@@ -29,7 +29,9 @@ from pyspark.sql import types as T
 from vaxflow.llm.boosted_trees import BoostedTrees, fit
 from vaxflow.llm.tables import read_table
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# No part of a tag is read twice: a quote that is never closed is an ordinary
+# character, and the parser searches no further than the last ">".
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)>""", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|data-main)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -68,52 +70,86 @@ class Page:
     pieces: list[tuple[int, int, str]] = field(default_factory=list)
 
 
+class _OpenElements:
+    """The open elements, with the places of each tag among them.
+
+    Every question about them takes the same time however many are open.
+    """
+
+    def __init__(self):
+        self.nodes, self.tags = [0], ["html"]
+        self.places: dict[str, list[int]] = {}
+        self.silent, self.holding = 0, [0]
+
+    def push(self, node: int, tag: str) -> None:
+        self.places.setdefault(tag, []).append(len(self.nodes))
+        if tag in HOLDS:
+            self.holding.append(len(self.nodes))
+        self.silent += tag in SILENT
+        self.nodes.append(node)
+        self.tags.append(tag)
+
+    def cut(self, place: int) -> None:
+        """Close the element at ``place`` and all inside it."""
+        while len(self.nodes) > place:
+            self.nodes.pop()
+            tag = self.tags.pop()
+            self.places[tag].pop()
+            if tag in HOLDS:
+                self.holding.pop()
+            self.silent -= tag in SILENT
+
+    def last(self, tag: str) -> int:
+        """The innermost element of a tag, or 0."""
+        return (self.places.get(tag) or [0])[-1]
+
+
 def parse(source: str) -> Page:
-    """Read HTML leniently.  A piece is (element, block number, raw text)."""
-    page, stack, block, at = Page(), [0], 0, 0
+    """Read HTML leniently.  A piece is (element, block number, raw text).
+
+    Time grows with the length of the source alone, however malformed it is.
+    """
+    page, still_open, block, at = Page(), _OpenElements(), 0, 0
+    upto = source.rfind(">") + 1
     while True:
-        found = _TAG.search(source, at)
+        found = _TAG.search(source, at, upto) if at < upto else None
         piece = source[at:found.start()] if found else source[at:]
-        if page.tag[stack[-1]] == "head" and piece.strip():
-            stack.pop()
-        if piece and not any(page.tag[n] in SILENT for n in stack[1:]):
-            page.pieces.append((stack[-1], block, piece))
+        if still_open.tags[-1] == "head" and piece.strip():
+            still_open.cut(len(still_open.nodes) - 1)
+        if piece and not still_open.silent:
+            page.pieces.append((still_open.nodes[-1], block, piece))
         if not found:
             return page
         at = found.end()
         if not found[2]:
+            if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                return page
             continue
         tag = found[2].lower()
-        if page.tag[stack[-1]] == "head" and not found[1] and tag not in IN_HEAD:
-            stack.pop()
+        if still_open.tags[-1] == "head" and not found[1] and tag not in IN_HEAD:
+            still_open.cut(len(still_open.nodes) - 1)
         if tag not in INLINE:
             block += 1
         if tag == "br":
-            page.pieces.append((stack[-1], block, " "))
+            page.pieces.append((still_open.nodes[-1], block, " "))
         elif found[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if page.tag[stack[i]] == tag), 0)
-            if depth:
-                del stack[depth:]
+            if still_open.last(tag):
+                still_open.cut(still_open.last(tag))
         elif tag not in VOID and tag != "html":
-            closed = CLOSES.get(tag, set() if tag in INLINE else {"p"})
-            for i in range(len(stack) - 1, 0, -1):
-                name = page.tag[stack[i]]
-                if name in closed:
-                    del stack[i:]
-                    break
-                if name in HOLDS:
-                    break
+            closed = max((still_open.last(name) for name in CLOSES.get(tag, () if tag in INLINE else ("p",))), default=0)
+            if closed and closed >= still_open.holding[-1]:
+                still_open.cut(closed)
             marks = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(found[3])} if found[3] else {}
             page.main.append({"yes": True, "no": False}.get(marks.pop("data-main", "")))
             page.tag.append(tag)
-            page.parent.append(stack[-1])
+            page.parent.append(still_open.nodes[-1])
             page.words.append(re.sub("([a-z])([A-Z])", r"\1-\2", " ".join(marks.values())).lower())
             if tag in RAW:
                 end = re.compile(f"</{re.escape(tag)}\\b", re.I).search(source, at)
                 at = end.start() if end else len(source)
                 if end is None:
                     return page
-            stack.append(len(page.tag) - 1)
+            still_open.push(len(page.tag) - 1, tag)
 
 
 def describe(page: Page) -> np.ndarray:
