@@ -67,6 +67,21 @@ def candidate_spans(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in CANDIDATE.finditer(text) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])]
 
 
+def uncovered_candidates(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """Candidates in what the ``known`` spans leave of a text.
+
+    The rest of a partly covered one counts if it is long enough, so a key is
+    also found when it shares a path with a digest.
+    """
+    rest, upto = [], 0
+    for start, end, _ in sorted(known):
+        if end > upto:
+            start = max(start, upto)
+            rest += [text[upto:start], " " * (end - start)]
+            upto = end
+    return candidate_spans("".join([*rest, text[upto:]]))
+
+
 def _classes(text: str, table: np.ndarray) -> np.ndarray:
     return table[np.frombuffer(text.encode("ascii", "replace"), dtype=np.uint8)]
 
@@ -270,10 +285,9 @@ class SecretScanner:
                 continue
             text = raw.decode("utf-8", "replace")
             spans[i] = pattern_spans(text)
-            for s, e in candidate_spans(text):
-                if not any(x < e and s < y for x, y, _ in spans[i]):
-                    codes.append(encode_finding(text, s, e))
-                    places.append((i, s, e))
+            for s, e in uncovered_candidates(text, spans[i]):
+                codes.append(encode_finding(text, s, e))
+                places.append((i, s, e))
         if places:
             for (i, s, e), p in zip(places, self.network.probability(*_stacked(codes)).tolist()):
                 if p >= self.network.threshold:
