@@ -12,6 +12,9 @@ A document and an item that agree in any minimum are compared exactly: the
 share of the item's distinct five-word shingles that the whole document has.
 Words are compared in lower case and without ASCII punctuation.
 
+Items of five words or fewer are too short for minima.  They are looked up as
+one run of all their words.
+
 Items are looked up from an index that every task holds.  Its size is bounded:
 a larger benchmark is searched in several blocks, each against all documents.
 """
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaxflow.llm.tables import read_table
-from vaxflow.llm.wordhash import chunks, find_words, flat_bytes, mix, segment_unique
+from vaxflow.llm.wordhash import Words, chunks, find_words, flat_bytes, mix, segment_unique
 
 HASHES = 32
 SMALLEST_BLOCK = 2
@@ -41,11 +44,6 @@ _PLAIN[ord("A"):ord("Z") + 1] += 32
 _PLAIN[[b for b in range(33, 127) if not chr(b).isalnum()]] = 32
 
 
-def _shingles(data: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    words = find_words(_PLAIN[data], offsets)
-    return words.shingles(words.hashes(), k)
-
-
 def _minhash_values(shingles: np.ndarray) -> np.ndarray:
     """``HASHES`` independent 32-bit hashes of every shingle, one row each."""
     return np.stack([(shingles * m >> np.uint64(32)).astype(np.uint32) for m in _MULTIPLIERS])
@@ -55,12 +53,21 @@ class ItemIndex:
     """Minimum hashes of benchmark items, by size class, with their shingles."""
 
     def __init__(self, ids: list, texts: pa.Array, k: int):
-        shingles, lengths = _shingles(*flat_bytes(texts), k)
+        data, offsets = flat_bytes(texts)
+        words = find_words(_PLAIN[data], offsets)
+        hashes = words.hashes()
+        shingles, lengths = words.shingles(hashes, k)
         values, sizes = segment_unique(shingles, lengths)
         self.ids, self.k = ids, k
         self.sets = np.split(values, np.cumsum(sizes)[:-1])
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for n in range(1, k + 1):
+            runs, counts = words.shingles(hashes, n)
+            for i in np.flatnonzero(words.counts() == n).tolist():
+                self.sets[i] = runs[counts[:i].sum():][:1]
+                self.short.setdefault(n, {}).setdefault(int(self.sets[i][0]), []).append(i)
         self.classes: dict[int, list] = {}
-        for i in np.flatnonzero(lengths).tolist():
+        for i in np.flatnonzero(lengths > 1).tolist():
             block = SMALLEST_BLOCK
             while 4 * block < lengths[i]:
                 block *= 2
@@ -94,11 +101,23 @@ class ItemIndex:
                 at = np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())
                 yield np.repeat(near, many), numbers[h][at], size
 
+    def _short_items(self, words: Words, hashes: np.ndarray) -> list[tuple[int, int, int]]:
+        found = set()
+        for n, items in self.short.items():
+            runs, counts = words.shingles(hashes, n)
+            hits = np.flatnonzero(np.isin(runs, np.array(list(items), dtype=np.uint64)))
+            for d, value in zip(np.searchsorted(np.cumsum(counts), hits, side="right").tolist(), runs[hits].tolist()):
+                found.update((d, i, 1) for i in items[value])
+        return sorted(found)
+
     def search(self, data: np.ndarray, offsets: np.ndarray, share: float) -> list[tuple[int, int, int]]:
         """(document, item, shared shingles) for every item found."""
-        shingles, counts = _shingles(data, offsets, self.k)
+        words = find_words(_PLAIN[data], offsets)
+        hashes = words.hashes()
+        short = self._short_items(words, hashes)
+        shingles, counts = words.shingles(hashes, self.k)
         if not len(shingles) or not self.classes:
-            return []
+            return short
         ends = np.cumsum(counts)
         owner = np.repeat(np.arange(len(counts)), counts)
         pairs = set()
@@ -117,7 +136,7 @@ class ItemIndex:
                 shared = int(np.count_nonzero(have[np.minimum(np.searchsorted(have, wanted), len(have) - 1)] == wanted))
                 if shared >= share * len(wanted):
                     found.append((d, i, shared))
-        return found
+        return short + found
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, k: int = 5, share: float = 0.8) -> DataFrame:
@@ -126,8 +145,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, k: int = 5, sh
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``.  Returns ``doc_id``, ``item_id``, the number of the item's
     shingles found, how many it has, and their ratio, which is at least
-    ``share``.  Items of fewer than ``k`` words can't be told from ordinary
-    prose and match nothing, as do NULL and empty texts.
+    ``share``.  An item of up to ``k`` words counts as one shingle, so all of
+    it has to occur.  NULL and empty texts match nothing.
     """
     schema = T.StructType([docs.schema["doc_id"], benchmark.schema["item_id"], T.StructField("found_shingles", T.LongType()),
                            T.StructField("item_shingles", T.LongType()), T.StructField("containment", T.DoubleType())])
