@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaxflow.llm.tables import read_table
+from vaxflow.operators.joins import small_side
 from vaxflow.llm.wordhash import chunks, find_words
 
 #: Documents per language the trigrams are counted in, at most (about).
@@ -57,7 +58,7 @@ def trigram_counts(docs: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> D
     known = docs.filter("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * F.col("documents")
-    sample = known.join(sizes, "lang").filter(draw < per_language * (1 << 20))
+    sample = known.join(small_side(sizes), "lang").filter(draw < per_language * (1 << 20))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
