@@ -142,6 +142,18 @@ def certified_cutoffs(measures: DataFrame, labels: DataFrame, max_false_rejectio
             .select("stratum", "level", *[F.col(f"{name}_cuts")[F.col("level")].alias(f"{name}_cut") for name in RULES]))
 
 
+def _with_verdict(docs: DataFrame, labels: DataFrame, stratum: str, keep: tuple[str, ...], risk: dict) -> DataFrame:
+    """The counts of every document with ``base_failed``, ``kept`` and the ``keep`` columns."""
+    named = docs.withColumn("stratum", F.coalesce(F.col(stratum).cast("string"), F.lit("")))
+    measures = stored(measure(named, keep=("doc_id", "stratum", *keep)), "quality-measures")
+    cutoffs = small_side(certified_cutoffs(measures, labels, **risk))
+    base_failed = (F.col("n_words") < MIN_WORDS) | \
+        (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    above = F.greatest(*[F.coalesce(F.expr(rule) > F.col(f"{name}_cut"), F.lit(False)) for name, rule in RULES.items()])
+    return (measures.join(cutoffs, "stratum", "left")
+            .withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & ~above))
+
+
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **risk) -> DataFrame:
     """Measure every document and decide whether to keep it.
 
@@ -149,15 +161,18 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **risk) ->
     (too short, or mostly repeated) and ``kept``.  Documents without a
     stratum value form a stratum of their own.
     """
-    named = docs.select("doc_id", "text", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"))
-    measures = stored(measure(named, keep=("doc_id", "stratum")), "quality-measures")
-    cutoffs = small_side(certified_cutoffs(measures, labels, **risk))
-    base_failed = (F.col("n_words") < MIN_WORDS) | \
-        (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    above = F.greatest(*[F.coalesce(F.expr(rule) > F.col(f"{name}_cut"), F.lit(False)) for name, rule in RULES.items()])
-    return (measures.join(cutoffs, "stratum", "left")
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    base_failed.alias("base_failed"), (~base_failed & ~above).alias("kept")))
+    return _with_verdict(docs.select("doc_id", "text", stratum), labels, stratum, (), risk).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **risk) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns.
+
+    Each row is judged by its own text.  The texts are stored with their counts
+    and filtered there, so they are not shuffled.
+    """
+    whole = docs.select("doc_id", "text", stratum, F.struct(*docs.columns).alias("document"))
+    return _with_verdict(whole, labels, stratum, ("document",), risk).filter("kept").select("document.*")
 
 
 def quality_rules(spark: SparkSession, base: str) -> DataFrame:
