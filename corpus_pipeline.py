@@ -8,8 +8,8 @@ Each stage takes the documents its predecessor kept and applies its decision:
 4. credentials in texts are replaced by a mark;
 5. what is left is packed into token sequences.
 
-Dropping goes by ``doc_id``: rows that share one share its fate, and rows
-without one are never dropped.
+The rules judge each row by itself.  After that dropping goes by ``doc_id``:
+rows that share one share its fate, and rows without one stay.
 """
 
 from __future__ import annotations
@@ -22,17 +22,20 @@ from pyspark.sql import functions as F
 from vaxflow.llm.contamination import contaminated_documents
 from vaxflow.llm.near_duplicates import near_duplicate_groups
 from vaxflow.llm.packing import pack_documents
-from vaxflow.llm.quality_rules import judge
+from vaxflow.llm.quality_rules import good_documents
 from vaxflow.llm.secrets import redact_secrets
 from vaxflow.llm.tables import read_table, stored
+from vaxflow.operators.joins import small_side
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the ids of ``dropped``; texts are shuffled only if these are many."""
+    ids = stored(dropped.select("doc_id").distinct(), "dropped-documents")
+    return docs.join(small_side(ids), "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    return _without(docs, judge(docs, read_table(spark, base, "labels")).filter("NOT kept"))
+    return good_documents(docs, read_table(spark, base, "labels"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
