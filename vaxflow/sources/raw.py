@@ -10,7 +10,11 @@ retyped column stops the job instead of silently turning into NULLs.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,25 +38,42 @@ def any_case(base: str, name: str) -> str:
 def check_raw_schema(spark: SparkSession, base: str, name: str) -> None:
     """Compare the schema of a raw table's files with the declared one.
 
-    Column names compare in lower case.  Of a single file only the footer is
-    read.  Of several files, those that seem to hold nothing but NULLs in
-    some column are looked at one by one: they may lack that column.
+    Column names compare in lower case.  Only file footers are read: Spark
+    merges the types of all files, and of several files each must have every
+    column, since Spark would read a missing one as NULLs.
     """
-    path, declared = any_case(base, name), RAW_SCHEMAS[name]
     try:
-        table = spark.read.parquet(path)
+        table = spark.read.option("mergeSchema", "true").parquet(any_case(base, name))
         _compare(name, table.schema)
-        if len(table.inputFiles()) > 1:
-            filled = (spark.read.schema(declared).parquet(path).groupBy(F.col("_metadata.file_name").alias("_file"))
-                      .agg(*[F.count(c).alias(c) for c in declared.names]))
-            for row in filled.filter(F.least(*declared.names) == 0).select("_file").toLocalIterator():
-                _compare(name, spark.read.option("pathGlobFilter", row._file).parquet(path).schema)
+        files = table.inputFiles()
+        if len(files) > 1:
+            listed = spark.createDataFrame([(f,) for f in files], "path string").repartition(min(len(files), 1000))
+            for row in listed.mapInArrow(_missing_columns(set(RAW_SCHEMAS[name].names)), "path string, missing string").toLocalIterator():
+                # Without a name, only Spark can open the file.
+                _compare(name, spark.read.parquet(row.path).schema)
     except RawSchemaError:
         raise
     except Exception as exc:
         raise RawSchemaError(f"raw table {name!r} cannot be read at {raw_path(base, name)}: {exc}") from exc
 
 
+def _missing_columns(declared: set[str]):
+    """Lists the files that lack a declared column, or that can't be opened here."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for path in batch.column(0).to_pylist():
+                try:
+                    system, inside = fs.FileSystem.from_uri(path)
+                    with system.open_input_file(inside) as file:
+                        missing = declared - {c.lower() for c in pq.read_schema(file).names}
+                except (pa.ArrowException, OSError):
+                    missing = {None}
+                found += [(path, column) for column in sorted(missing, key=str)[:1]]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)], names=["path", "missing"])
+    return run
+
+
 def _compare(name: str, stored: StructType) -> None:
     declared = RAW_SCHEMAS[name]
     found = {f.name.lower(): f.dataType for f in stored.fields}
