@@ -10,6 +10,7 @@ table is written anew each time, with the shift ids known by then.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +60,9 @@ def add_workbook(spark: SparkSession, base: str, out: str | None = None, workboo
         for table in tier:
             if not saved.versions(table, label=name):
                 saved.write(table, tables[table], name)
-    counts = [(table, stored_table(saved, table).count()) for tier in LOAD_TIERS for table in tier]
-    return spark.createDataFrame(counts, "table string, rows bigint")
+    counts = [stored_table(saved, table).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "rows")
+              for tier in LOAD_TIERS for table in tier]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def stored_table(saved: SavedTables, table: str) -> DataFrame:
