@@ -65,7 +65,7 @@ PRIMARY_KEY_AUDIT_SQL = "\nUNION ALL\n".join(
     for t, k in PRIMARY_KEYS.items())
 
 
-def _reference_name(child: str, cols: tuple[str, ...]) -> str:
+def reference_name(child: str, cols: tuple[str, ...]) -> str:
     return f"{child}.{','.join(cols)}"
 
 
@@ -81,13 +81,13 @@ def foreign_key_audit(spark: SparkSession, base: str) -> DataFrame:
         values = ch.filter(present).groupBy(*ccols).agg(F.count(F.lit(1)).alias("rows"))
         par = c[parent].select(*[F.col(p).alias(k) for p, k in zip(pcols, ccols)]).distinct()
         orphans = values.join(par, list(ccols), "left_anti")
-        parts.append(orphans.select(F.lit(_reference_name(child, ccols)).alias("reference"),
+        parts.append(orphans.select(F.lit(reference_name(child, ccols)).alias("reference"),
                                     _key_value(ch, ccols).alias("value"), "rows"))
     return _union(parts)
 
 
 FOREIGN_KEY_AUDIT_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{_reference_name(ch, cc)}' AS reference, {_key_sql(ch, cc)} AS value, count(*) AS rows "
+    f"SELECT '{reference_name(ch, cc)}' AS reference, {_key_sql(ch, cc)} AS value, count(*) AS rows "
     f"FROM {ch} c WHERE {' AND '.join(f'{x} IS NOT NULL' for x in cc)} AND NOT EXISTS "
     f"(SELECT 1 FROM {pt} p WHERE {' AND '.join(f'p.{pc} = c.{x}' for pc, x in zip(pk, cc))}) "
     f"GROUP BY {', '.join(cc)}"
