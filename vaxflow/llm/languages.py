@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaxflow.llm.tables import read_table
-from vaxflow.operators.joins import small_side
 from vaxflow.llm.wordhash import chunks, find_words
 
 #: Documents per language the trigrams are counted in, at most (about).
 TRAINING_DOCUMENTS = 4_000
+#: Languages learned at most, those with the most documents; bounds the model that every worker holds.
+LEARNED_LANGUAGES = 200
 TRIGRAM_SLOTS = 1 << 16
 PENALTY = 3.0
 ROUNDS = 12
@@ -53,12 +54,16 @@ def _trigrams(plain: np.ndarray) -> np.ndarray:
     return (code * np.uint32(2654435761)) >> np.uint32(16)
 
 
-def trigram_counts(docs: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """``lang``, ``slot`` and ``n`` over a bounded sample of each language."""
+def trigram_counts(docs: DataFrame, per_language: int = TRAINING_DOCUMENTS, languages: int = LEARNED_LANGUAGES) -> DataFrame:
+    """``lang``, ``slot`` and ``n`` over a bounded sample of each language.
+
+    Of more than ``languages`` labels, those with the most documents are learned.
+    """
     known = docs.filter("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"))
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("documents")) \
+        .orderBy(F.desc("documents"), "lang").limit(languages)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * F.col("documents")
-    sample = known.join(small_side(sizes), "lang").filter(draw < per_language * (1 << 20))
+    sample = known.join(F.broadcast(sizes), "lang").filter(draw < per_language * (1 << 20))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -146,7 +151,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     ``languages`` (``lang`` and ``share`` of every language in the text, the
     largest share first), one row per input row.  A text that is NULL or has
     no letter is ``und`` and has no languages, and so is every text if nothing
-    is labelled.
+    is labelled.  Labels beyond the ``LEARNED_LANGUAGES`` most frequent are
+    never predicted.
     """
     counted = trigram_counts(labelled).toArrow()
     names = sorted(set(counted.column("lang").to_pylist()))
