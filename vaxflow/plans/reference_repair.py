@@ -69,8 +69,13 @@ def find_repairs(child: DataFrame, columns: tuple[str, ...], parent: DataFrame,
     """
     known = _values(parent, parent_columns).distinct()
     unknown = _values(child, columns).groupBy("value").agg(F.count(F.lit(1)).alias("rows")).join(known, "value", "left_anti")
-    spellings = known.withColumn("loose", _loose(known)).groupBy("loose").agg(_only("value").alias("repaired"))
-    found = cut(unknown.withColumn("loose", _loose(unknown)).join(spellings.withColumn("spelled", F.lit(True)), "loose", "left").drop("loose"))
+    unknown = cut(unknown.withColumn("loose", _loose(unknown)))
+    if unknown.isEmpty():
+        return unknown.select("value", F.col("value").alias("repaired"), "rows")
+    # Few parents are spelled like an unknown value, so only those are grouped.
+    spellings = (known.withColumn("loose", _loose(known)).join(small_side(unknown.select("loose").distinct()), "loose", "left_semi")
+                 .groupBy("loose").agg(_only("value").alias("repaired"), F.lit(True).alias("spelled")))
+    found = cut(unknown.join(spellings, "loose", "left").drop("loose"))
     if people:
         searched = small_side(_one_left_out(found.filter("spelled IS NULL"), "value"))
         near = (_one_left_out(known, "near").join(searched, "entry").groupBy("value").agg(_only("near").alias("near")))
