@@ -16,13 +16,16 @@ Frequent passages do not pile up in one bucket.  Each task marks the repeats
 inside its own chunk of text first, and sends on only the first copy.  Word
 runs found in many documents of a small sample are never chosen as minimiser
 while a window has any other, so text around a frequent passage spreads by
-its own words.  The sample steers only where windows meet, never the result.
+its own words.  A bucket that still gets too many windows is taken apart: its
+windows are joined one by one, which Spark can spread over any number of tasks.
+Samples steer only where windows meet, never the result.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from vaxflow.llm.tables import read_table
+from vaxflow.llm.tables import read_table, stored
 from vaxflow.llm.wordhash import Words, chunks, find_words, flat_bytes
 
 SEED = 4
@@ -42,6 +45,10 @@ PACKING_LEVEL = 9
 BUCKET_BYTES = 8 << 20
 SAMPLED_DOCUMENTS = 10_000
 FREQUENT_SHARE = 0.005
+#: Windows one task compares at most, and the least share of documents from
+#: which the windows of each bucket are estimated.
+BUCKET_WINDOWS = 4_000_000
+MEASURED_SHARE = 0.01
 _LATE = np.uint64(1 << 63)
 
 
@@ -83,57 +90,131 @@ def _order(doc_id, text_key) -> tuple:
     return doc_id is not None, doc_id if doc_id is not None else 0, text_key
 
 
-def _send(docs: DataFrame, span: int, buckets: int, frequent: np.ndarray) -> DataFrame:
-    """One row per chunk and bucket: super-k-mers, and repeats already found."""
+@dataclass
+class Windows:
+    """All windows of a chunk of rows, as parallel arrays, earliest first.
+
+    ``rows`` are the positions of the chunk's distinct documents, ``names``
+    their ids and text keys; ``owner`` is a window's place in both.  ``again``
+    marks windows that occur further ahead in the chunk.
+    """
+
+    rows: np.ndarray
+    names: list[tuple]
+    words: Words
+    owner: np.ndarray
+    start: np.ndarray
+    hashes: np.ndarray
+    again: np.ndarray
+    bucket: np.ndarray
+    minimiser: np.ndarray
+
+
+def _windows(docs: Iterator[pa.RecordBatch], span: int, buckets: int, frequent: np.ndarray) -> Iterator[tuple[pa.RecordBatch, Windows]]:
+    """The windows of ``doc_id``, ``text``, ``text_key`` rows, chunk by chunk."""
+    for rows, _, _ in chunks(docs, "text", CHUNK_BYTES):
+        names = list(zip(rows.column(0).to_pylist(), rows.column(2).to_pylist()))
+        # Exact copies of a row are one document; a copy is no repeat of itself.
+        by_order = sorted({name: i for i, name in enumerate(names)}.values(), key=lambda i: _order(*names[i]))
+        words = find_words(*flat_bytes(rows.column(1).take(pa.array(by_order, pa.int64()))))
+        word_hashes = words.hashes()
+        hashes, counts = words.shingles(word_hashes, span)
+        if not len(hashes):
+            continue
+        ranked = np.argsort(hashes, kind="stable")
+        again = np.zeros(len(hashes), dtype=bool)
+        again[ranked[1:]] = hashes[ranked[1:]] == hashes[ranked[:-1]]
+        minimiser = _minimisers(words, word_hashes, span, frequent)
+        yield rows, Windows(
+            np.array(by_order), [names[i] for i in by_order], words, np.repeat(np.arange(len(by_order)), counts),
+            np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts), hashes, again,
+            (minimiser % np.uint64(buckets)).astype(np.int64), minimiser)
+
+
+def _large_buckets(docs: DataFrame, documents: int, span: int, buckets: int, frequent: np.ndarray, most: int) -> np.ndarray:
+    """Buckets expected to get more than ``most`` windows, by a sample.
+
+    There are at most as many as ``most`` fits into the windows of all texts.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, w in _windows(batches, span, buckets, frequent):
+            bucket, n = np.unique(w.bucket[~w.again], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(n, pa.int64())], names=["bucket", "n"])
+
+    share = min(1.0, max(MEASURED_SHARE, SAMPLED_DOCUMENTS / max(documents, 1)))
+    found = (docs.sample(share, seed=12).mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+             .filter(F.col("n") > most * share).select("bucket").toArrow())
+    return np.sort(found.column(0).to_numpy()) if found.num_rows else np.zeros(0, dtype=np.int64)
+
+
+def _send(docs: DataFrame, span: int, buckets: int, frequent: np.ndarray, large: np.ndarray) -> DataFrame:
+    """One row per chunk and bucket: super-k-mers, and repeats already found.
+
+    Windows of ``large`` buckets are left to ``_mark_singly``.
+    """
     schema = T.StructType([T.StructField("bucket", T.LongType()), T.StructField("packed", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _, _ in chunks(batches, "text", CHUNK_BYTES):
-            names = list(zip(rows.column(0).to_pylist(), rows.column(2).to_pylist()))
-            # Exact copies of a row are one document; a copy is no repeat of itself.
-            by_order = sorted({name: i for i, name in enumerate(names)}.values(), key=lambda i: _order(*names[i]))
-            names = [names[i] for i in by_order]
-            # In this order, an earlier window stands further ahead.
-            data, offsets = flat_bytes(rows.column(1).take(pa.array(by_order, pa.int64())))
-            words = find_words(data, offsets)
-            hashes = words.hashes()
-            windows, counts = words.shingles(hashes, span)
-            if not len(windows):
-                continue
-            owner = np.repeat(np.arange(len(names)), counts)
-            start = np.arange(len(windows)) - np.repeat(np.cumsum(counts) - counts, counts)
-            ranked = np.argsort(windows, kind="stable")
-            again = np.zeros(len(windows), dtype=bool)
-            again[ranked[1:]] = windows[ranked[1:]] == windows[ranked[:-1]]
-            target = _minimisers(words, hashes, span, frequent)
-            fresh = np.flatnonzero(~again)
+        for _, w in _windows(batches, span, buckets, frequent):
+            words, owner, start = w.words, w.owner, w.start
+            fresh = np.flatnonzero(~w.again & ~np.isin(w.bucket, large))
             breaks = np.ones(len(fresh), dtype=bool)
-            breaks[1:] = (np.diff(fresh) != 1) | (np.diff(owner[fresh]) != 0) | (target[fresh[1:]] != target[fresh[:-1]])
+            breaks[1:] = (np.diff(fresh) != 1) | (np.diff(owner[fresh]) != 0) | (w.minimiser[fresh[1:]] != w.minimiser[fresh[:-1]])
             head = fresh[breaks]
-            tail = fresh[np.append(np.flatnonzero(breaks)[1:], len(fresh)) - 1]
-            bucket = (target[head] % np.uint64(buckets)).astype(np.int64)
+            tail = fresh[np.append(np.flatnonzero(breaks)[1:], len(fresh))[:len(head)] - 1]
+            bucket = w.bucket[head]
             from_byte = words.starts[words.first[owner[head]] + start[head]]
             to_byte = words.ends[words.first[owner[tail]] + start[tail] + span - 1]
-            found = np.flatnonzero(again)
+            found = np.flatnonzero(w.again)
             seen = _word_ranges(owner[found], start[found], span)
             seen_bucket = seen[0] % buckets
             out_bucket, out = [], []
             by_bucket = np.argsort(bucket, kind="stable")
             every = np.union1d(bucket, seen_bucket)
             cuts = np.searchsorted(bucket[by_bucket], every), np.searchsorted(bucket[by_bucket], every, side="right")
-            text = data.tobytes()
+            text = words.data.tobytes()
             for b, lo, hi in zip(every.tolist(), *(c.tolist() for c in cuts)):
                 mine, local = by_bucket[lo:hi], np.flatnonzero(seen_bucket == b)
                 used, index = np.unique(np.concatenate([owner[head[mine]], seen[0][local]]), return_inverse=True)
                 out_bucket.append(b)
-                out.append(_pack([names[i] for i in used.tolist()], index[:len(mine)].astype(np.int32),
+                out.append(_pack([w.names[i] for i in used.tolist()], index[:len(mine)].astype(np.int32),
                                  start[head[mine]].astype(np.int32),
                                  b"\n".join([text[i:j] for i, j in zip(from_byte[mine].tolist(), to_byte[mine].tolist())]),
                                  (to_byte - from_byte)[mine].astype(np.int32),
                                  index[len(mine):].astype(np.int32), seen[1][local], seen[2][local]))
             yield pa.RecordBatch.from_arrays([pa.array(out_bucket, pa.int64()), pa.array(out, pa.binary())], names=schema.names)
 
-    return docs.select("doc_id", "text", "text_key").mapInArrow(run, schema)
+    return docs.mapInArrow(run, schema)
+
+
+def _mark_singly(docs: DataFrame, span: int, buckets: int, frequent: np.ndarray, large: np.ndarray) -> DataFrame:
+    """As ``_mark``, for the windows of ``large`` buckets.
+
+    Each window is a row of its own, so no bucket has to fit into a task, and
+    adaptive execution splits the join where one window is very frequent.
+    """
+    names = [docs.schema["doc_id"], T.StructField("text_key", T.LongType())]
+    schema = T.StructType([*names, T.StructField("start", T.LongType()), T.StructField("window", T.LongType())])
+    marked = T.StructType([*names, T.StructField("ranges", T.BinaryType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, w in _windows(batches, span, buckets, frequent):
+            mine = np.flatnonzero(~w.again & np.isin(w.bucket, large))
+            at = pa.array(w.rows[w.owner[mine]], pa.int64())
+            yield pa.RecordBatch.from_arrays([rows.column(0).take(at), rows.column(2).take(at), pa.array(w.start[mine], pa.int64()),
+                                              pa.array(w.hashes[mine].view(np.int64))], names=schema.names)
+
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = batch.column(2).to_numpy()
+            pairs = np.stack([start, start + span], axis=1).astype("<i8")
+            packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(start), [None, pa.py_buffer(pairs.tobytes())])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), packed.cast(pa.binary())], names=marked.names)
+
+    windows = stored(docs.mapInArrow(run, schema), "repeated-passages")
+    place = F.struct("doc_id", "text_key", "start")
+    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    return windows.join(first, "window").filter(place != F.col("first")).select("doc_id", "text_key", "start").mapInArrow(ranges, marked)
 
 
 def _hash_windows(texts: list[bytes], lengths: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
@@ -215,20 +296,24 @@ def _frequent_runs(docs: DataFrame, documents: int) -> np.ndarray:
     return np.sort(found.column(0).to_numpy().view(np.uint64)) if found.num_rows else np.zeros(0, dtype=np.uint64)
 
 
-def remove_repeated_passages(docs: DataFrame, span: int = 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, span: int = 20, bucket_windows: int = BUCKET_WINDOWS) -> DataFrame:
     """Documents without the passages that start earlier in the corpus.
 
     Returns one row per input row: ``doc_id``, ``n_words`` before, the number
     removed, and ``kept_text``, the other words joined by one space.  NULL and
     empty texts have no words.  Rows that share a ``doc_id`` are told apart by
     their text; exact copies of a row get the same result.  Rows without a
-    ``doc_id`` count as the earliest.
+    ``doc_id`` count as the earliest.  ``bucket_windows`` bounds what one task
+    compares; it doesn't change the result.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     size, documents = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count(F.lit(1))).first()
     buckets = max(8, -(-size // BUCKET_BYTES))
-    sent = _send(keyed, span, buckets, _frequent_runs(docs, documents))
-    marked = _mark(sent, docs.schema["doc_id"], span)
+    frequent = _frequent_runs(docs, documents)
+    large = _large_buckets(keyed, documents, span, buckets, frequent, bucket_windows)
+    marked = _mark(_send(keyed, span, buckets, frequent, large), docs.schema["doc_id"], span)
+    if len(large):
+        marked = marked.union(_mark_singly(keyed, span, buckets, frequent, large))
     ranges = marked.groupBy(F.col("doc_id").alias("marked_id"), F.col("text_key").alias("marked_key")) \
         .agg(F.collect_list("ranges").alias("ranges"))
     schema = T.StructType([docs.schema["doc_id"], T.StructField("n_words", T.LongType()),
