@@ -126,6 +126,21 @@ def test_flow_rank_matches_linear_solve(spark, medium):
         assert abs(got[s] - r[idx[s]]) < 1e-9
 
 
+def test_rank_rounds_broadcast_nothing(spark, monkeypatch):
+    plans, cut = [], N.cut
+
+    def noted(df):
+        stored = cut(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored
+
+    monkeypatch.setattr(N, "cut", noted)
+    weights = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 2.0), ("b", "a", 1.0), ("c", "a", 1.0), ("a", "d", 3.0)], "src string, dst string, w double")
+    N.weighted_rank(spark.createDataFrame([(x,) for x in "abcd"], "node string"), weights)
+    rounds = plans[3:]
+    assert rounds and not any("BroadcastExchange" in plan for plan in rounds)
+
+
 def test_batch_location_merge_is_idempotent(spark, small):
     legs = read_raw(spark, small, "transportation_log")
     a, b, c = legs.randomSplit([1.0, 1.0, 1.0], seed=5)

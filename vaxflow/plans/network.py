@@ -2,8 +2,8 @@
 
 Both jobs iterate with DataFrame joins and checkpoint each round to the
 shared checkpoint folder, so the plan stays one round long and a lost
-executor repeats one round.  The per-round convergence check brings one
-number to the driver.
+executor repeats one round.  The per-round convergence check brings two
+numbers to the driver.
 """
 
 from __future__ import annotations
@@ -52,24 +52,22 @@ def weighted_rank(nodes: DataFrame, weights: DataFrame, damping: float = DAMPING
         return nodes.select("node", F.lit(0.0).alias("rank"))
     out_w = weights.groupBy("src").agg(F.sum("w").alias("_out"))
     probs = cut(weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")))
-    has_out = cut(out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out")))
-    ranks = cut(nodes.select("node", F.lit(1.0 / n).alias("rank")))
-    base_rank = (1.0 - damping) / n
+    ends = nodes.join(out_w, nodes.node == out_w.src, "left")
+    ranks = cut(ends.select("node", F.lit(1.0 / n).alias("rank"), F.col("_out").isNull().alias("_dangling")))
+    held = F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("rank"))), F.lit(0.0))
+    dangling = ranks.agg(held).first()[0]
     for _ in range(max_rounds):
-        dangling = (ranks.join(has_out, "node", "left").filter(F.col("_has_out").isNull())
-                    .agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0])
-        inflow = (probs.join(ranks.withColumnRenamed("node", "src"), "src")
-                  .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        new = (ranks.join(inflow, "node", "left")
-               .select("node",
-                       (F.lit(base_rank) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n)))
-                       .alias("rank"),
-                       F.col("rank").alias("_old")))
-        new = cut(new)
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks = new.select("node", "rank")
+        # A broadcast would pass all ranks through the driver in every round.
+        inflow = (probs.join(ranks.select(F.col("node").alias("src"), "rank").hint("merge"), "src")
+                  .select(F.col("dst").alias("node"), (F.lit(damping) * F.col("rank") * F.col("p")).alias("_part"),
+                          F.lit(0.0).alias("_old"), F.lit(False).alias("_dangling")))
+        evenly = F.lit((1.0 - damping + damping * dangling) / n)
+        new = cut(ranks.select("node", evenly.alias("_part"), F.col("rank").alias("_old"), "_dangling").unionByName(inflow)
+                  .groupBy("node").agg(F.sum("_part").alias("rank"), F.sum("_old").alias("_old"), F.max("_dangling").alias("_dangling")))
+        delta, dangling = new.agg(F.max(F.abs(F.col("rank") - F.col("_old"))), held).first()
+        ranks = new.select("node", "rank", "_dangling")
         if delta is None or delta < tolerance:
-            return ranks
+            return ranks.select("node", "rank")
     raise RuntimeError(f"ranks still change by {delta} after {max_rounds} rounds")
 
 
