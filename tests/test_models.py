@@ -48,6 +48,11 @@ def test_risk_model_scores_every_dose(spark, small):
     assert abs(mean_risk - base_rate) < 0.05
 
 
+def test_risk_model_trains_on_saved_rows(spark, small):
+    files = Mo.critical_symptom_risk_model(spark, small).inputFiles()
+    assert files and all("dose-risks" in file for file in files)
+
+
 def test_station_clusters(spark, medium):
     rows = Mo.station_profile_clusters(spark, medium, k=3).collect()
     _, n = duckdb_rows(medium, "SELECT count(DISTINCT location) FROM vaccinepatients")

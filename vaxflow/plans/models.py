@@ -24,7 +24,9 @@ from vaxflow.plans import frames
 from vaxflow.plans.coverage import DEFAULT_AS_OF
 from vaxflow.plans.logistics import stock_by_station_frame
 from vaxflow.schema import VACCINE_TYPES
+from vaxflow.session import new_run_folder
 from vaxflow.sources.raw import Campaign
+from vaxflow.sources.tables import SavedTables
 
 CAMPAIGN_START = "2021-01-04"
 
@@ -163,7 +165,10 @@ def critical_symptom_risk_model(spark: SparkSession, base: str, window_days: int
     gender, vaccine_type, dose_number, label (1 when a critical diagnosis
     followed), risk (predicted probability), split.
     """
-    rows = _dose_risk_rows(Campaign(spark, base), window_days, as_of)
+    # Training reads the rows many times, so they are joined once and saved.
+    saved = SavedTables(spark, new_run_folder(spark, "dose-risks"))
+    saved.write("rows", _dose_risk_rows(Campaign(spark, base), window_days, as_of))
+    rows = saved.read("rows")
     cutoff = _split_date(rows, "date")
     in_training = F.date_add("date", window_days) < F.lit(cutoff)
     cats = ("age_group", "gender", "vaccine_type")
