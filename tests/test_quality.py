@@ -19,3 +19,8 @@ CASES = [
 def test_matches_sql(spark, request, scale, fn, sql):
     base = request.getfixturevalue(scale)
     assert_matches_sql(fn(spark, base), base, sql)
+
+
+def test_references_are_audited_without_a_join(spark, small):
+    plan = Q.foreign_key_audit(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Join" not in plan

@@ -1,8 +1,8 @@
 """Data quality: key audits, column profiles, type conformance and dose
 record checks, run over the raw tables before (or instead of) a load.
 
-Audits aggregate each child table by its key before any join, so a hot key
-(the hub station) becomes one row per value before it meets the parent.
+Audits count rows per key, part by part, so a hot key (the hub station) becomes
+one row per value before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -72,15 +72,19 @@ def reference_name(child: str, cols: tuple[str, ...]) -> str:
 def foreign_key_audit(spark: SparkSession, base: str) -> DataFrame:
     """References in the raw tables that point at no parent row: one row per
     reference and orphan value, with the number of child rows holding it.
-    Values with a NULL part are never orphans."""
+    Values with a NULL part are never orphans.
+
+    Child and parent rows are counted together, so a task keeps one counter per
+    value instead of sorting both tables' values for a join."""
     c = Campaign(spark, base)
     parts = []
     for child, ccols, parent, pcols in FOREIGN_KEYS:
         ch = c[child]
         present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in ccols])
-        values = ch.filter(present).groupBy(*ccols).agg(F.count(F.lit(1)).alias("rows"))
-        par = c[parent].select(*[F.col(p).alias(k) for p, k in zip(pcols, ccols)]).distinct()
-        orphans = values.join(par, list(ccols), "left_anti")
+        held = ch.filter(present).select(*ccols, F.lit(1).alias("_held"))
+        known = c[parent].select(*[F.col(p).alias(k) for p, k in zip(pcols, ccols)], F.lit(None).cast("int").alias("_held"))
+        orphans = (held.unionByName(known).groupBy(*ccols)
+                   .agg(F.count("_held").alias("rows"), F.count(F.lit(1)).alias("_all")).filter(F.col("rows") == F.col("_all")))
         parts.append(orphans.select(F.lit(reference_name(child, ccols)).alias("reference"),
                                     _key_value(ch, ccols).alias("value"), "rows"))
     return _union(parts)
