@@ -1,7 +1,10 @@
+import re
+
 import pytest
 
 from tests.conftest import assert_matches_sql
 from vaxflow.plans import quality as Q
+from vaxflow.schema import PRIMARY_KEYS
 
 CASES = [
     (Q.primary_key_audit, Q.PRIMARY_KEY_AUDIT_SQL),
@@ -24,3 +27,8 @@ def test_matches_sql(spark, request, scale, fn, sql):
 def test_references_are_audited_without_a_join(spark, small):
     plan = Q.foreign_key_audit(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" in plan and "Join" not in plan
+
+
+def test_keys_are_sorted_and_not_counted_one_by_one(spark, small):
+    plan = Q.primary_key_audit(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bWindow \[", plan)) == len(PRIMARY_KEYS)

@@ -1,15 +1,16 @@
 """Data quality: key audits, column profiles, type conformance and dose
 record checks, run over the raw tables before (or instead of) a load.
 
-Audits count rows per key, part by part, so a hot key (the hub station) becomes
-one row per value before anything is shuffled.
+The reference audit counts rows per value, part by part, so a hot value (the hub
+station) becomes one row before anything is shuffled.  Keys hardly ever repeat,
+so the key audit sorts them instead of keeping a counter for each.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,7 +44,11 @@ def primary_key_audit(spark: SparkSession, base: str) -> DataFrame:
     for table, key in PRIMARY_KEYS.items():
         df = c[table]
         any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-        groups = df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).filter(any_null | (F.col("rows") >= 2))
+        # Sorted by a number first, so hardly any texts are compared.
+        same_key = Window.partitionBy(F.xxhash64(*key), *key)
+        found = (df.select(*key).repartition(*key).withColumn("_rows", F.count(F.lit(1)).over(same_key))
+                 .filter(any_null | (F.col("_rows") >= 2)))
+        groups = found.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
         parts.append(groups.select(F.lit(table).alias("table"), _key_value(df, key).alias("key_value"), "rows"))
     return _union(parts)
 
