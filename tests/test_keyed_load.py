@@ -119,3 +119,17 @@ def test_workbooks_in_any_order_equal_one_load(spark, small, monkeypatch):
     later = increments.stored_table(saved, "shifts").collect()
     assert sorted(r.shiftid for r in later) == list(range(len(later)))
     assert ids.items() <= {(r.station, r.weekday): r.shiftid for r in later}.items()
+
+
+def test_doses_move_only_to_meet_their_parents(spark, small, monkeypatch):
+    monkeypatch.setattr(keyed_load, "small_side", lambda df: df)
+    accepted = {name: read_raw(spark, small, name) for name in ("patients", "vaccinations")}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        judged = keyed_load.judge_rows(read_raw(spark, small, "vaccinepatients"), "vaccinepatients", accepted)
+        plan = judged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Both sides of the two lookups, and nothing for equal rows or keys.
+    assert plan.count("Exchange hashpartitioning") == 4

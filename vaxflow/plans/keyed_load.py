@@ -40,19 +40,21 @@ def _all(conditions: list) -> F.Column:
 def judge_rows(df: DataFrame, table: str, accepted: dict[str, DataFrame]) -> DataFrame:
     """The rows of a raw table with how many copies of each are accepted.
 
-    Equal rows are put together first: ``_rows`` counts them, ``_accepted`` says
-    how many of them the load takes, and ``_reason`` why it takes none.
+    Equal rows are put together: ``_rows`` counts them, ``_accepted`` says how
+    many of them the load takes, and ``_reason`` why it takes none.
     ``accepted`` holds the accepted rows of the tables this one refers to.
+
+    Patients are looked up last.  That brings each patient's rows together, so
+    equal rows and rows with one key are found without moving the table again.
     """
     columns, key = RAW_SCHEMAS[table].names, PRIMARY_KEYS.get(table, ())
-    if key:
-        position = [F.min(F.struct("_file", "_row")).alias("_first")] if "_file" in df.columns else []
-        rows = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows"), *position)
-    else:
-        rows = df.withColumn("_rows", F.lit(1).cast("long"))
-    values = {c: repair_date_text(c) if (table, c) == ("diagnosis", "date") else F.col(c) for c in columns}
+    rows = df
+    values = {c: F.col(c) for c in columns}
+    if table == "diagnosis":
+        rows, values["date"] = rows.withColumn("_date", repair_date_text("date")), F.col("_date")
     orphan = F.lit(False)
-    references = [(cols, parent, pcols) for child, cols, parent, pcols in FOREIGN_KEYS if child == table]
+    references = sorted([(cols, parent, pcols) for child, cols, parent, pcols in FOREIGN_KEYS if child == table],
+                        key=lambda reference: reference[1] == "patients")
     for i, (cols, parent, pcols) in enumerate(references):
         names = [f"_parent{i}_{j}" for j in range(len(cols))]
         parents = accepted[parent].select(*[F.col(p).alias(n) for p, n in zip(pcols, names)], F.lit(True).alias(f"_found{i}"))
@@ -63,10 +65,15 @@ def judge_rows(df: DataFrame, table: str, accepted: dict[str, DataFrame]) -> Dat
         reason = F.when(~_all([values[k].isNotNull() for k in key]), "null_key").otherwise(reason)
     rows = rows.withColumn("_reason", reason).drop(*[f"_found{i}" for i in range(len(references))])
     if not key:
-        return rows.withColumn("_accepted", F.when(F.col("_reason").isNull(), F.col("_rows")).otherwise(0))
+        return rows.withColumn("_rows", F.lit(1).cast("long")).withColumn("_accepted", F.when(F.col("_reason").isNull(), F.col("_rows")).otherwise(0))
+    position = [F.min(F.struct("_file", "_row")).alias("_first")] if "_file" in df.columns else []
+    derived = [c for c in ("_date", "_reason") if c in rows.columns]
+    rows = rows.groupBy(*columns, *derived).agg(F.count(F.lit(1)).alias("_rows"), *position)
     # Of all rows with one key that could be taken, the first in column order is.
-    same_key = Window.partitionBy("_reason", *[values[k] for k in key]).orderBy(*columns)
-    return rows.withColumn("_accepted", F.when(F.col("_reason").isNull() & (F.row_number().over(same_key) == 1), 1).otherwise(0).cast("long"))
+    # Sorted by a number first, so hardly any texts are compared.
+    keys = [values[k] for k in key]
+    same_key = Window.partitionBy(F.xxhash64(*keys), "_reason", *keys).orderBy(*columns)
+    return rows.withColumn("_accepted", F.when(F.col("_reason").isNull() & (F.row_number().over(same_key) == 1), 1).otherwise(0).cast("long")).drop("_date")
 
 
 class AcceptedRows(Campaign):
