@@ -9,3 +9,10 @@ from vaxflow.plans import research
 def test_matches_sql(spark, request, scale, job, sql):
     base = request.getfixturevalue(scale)
     assert_matches_sql(job(spark, base), base, sql)
+
+
+def test_rare_groups_lose_their_station(spark):
+    groups = {("20-39", "F", "North"): 3, ("20-39", "F", None): 1, ("20-39", "F", "South"): 1, ("60+", None, "North"): 1, ("60+", None, "South"): 2}
+    people = spark.createDataFrame([g for g, n in groups.items() for _ in range(n)], "age_group string, gender string, station string")
+    released = {tuple(r)[:3]: r[3] for r in research.released_stations(people, 2).collect()}
+    assert released == {("20-39", "F", "North"): "North", ("20-39", "F", None): "*", ("20-39", "F", "South"): "*", ("60+", None, "South"): "South"}

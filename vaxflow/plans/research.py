@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaxflow.functions.columns import age_band
 from vaxflow.functions.dates import age_years, calendar_date
 from vaxflow.operators.joins import small_side
+from vaxflow.operators.lineage import cut
 from vaxflow.plans import frames
 from vaxflow.plans.clean import DIAGNOSIS_DATE_REPAIR_SQL
 from vaxflow.plans.coverage import DEFAULT_AS_OF, PATIENT_DOSE_SEQUENCE_SQL, age_sql, band_sql, patient_dose_sequence
@@ -18,7 +21,7 @@ FIRST_DAY, LAST_DAY = "2021-01-04", "2021-12-31"
 
 def people(c: Campaign) -> DataFrame:
     """Each person's age band at the end of the campaign, and gender."""
-    return (c["patients"].groupBy(F.col("ssno").alias("patient"))
+    return (c["patients"].select(F.col("ssno").alias("patient"), "date_of_birth", "gender").repartition("patient").groupBy("patient")
             .agg(F.min(calendar_date("date_of_birth")).alias("_born"), F.min("gender").alias("gender"))
             .select("patient", age_band(age_years("_born", DEFAULT_AS_OF)).alias("age_group"), "gender"))
 
@@ -77,13 +80,16 @@ FROM k LEFT JOIN e ON e.type = k.type AND e.symptom = k.symptom WHERE k.type IS
 """
 
 
-def _shared_by(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Add how many rows share the ``keys``; NULLs equal each other."""
-    sizes = df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.count(F.lit(1)).alias(name))
-    same = F.lit(True)
-    for k in keys:
-        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
-    return df.join(small_side(sizes), same).drop(*[f"_{k}" for k in keys])
+def released_stations(people_at: DataFrame, k: int) -> DataFrame:
+    """The station that is released for each ``age_group``, ``gender`` and ``station``.
+
+    It is ``*`` for groups of fewer than ``k`` people.  Groups are left out if
+    all such groups of their age band and gender have fewer than ``k`` together.
+    """
+    sizes = people_at.groupBy("age_group", "gender", "station").agg(F.count(F.lit(1)).alias("_alike"))
+    hidden = F.sum(F.when(F.col("_alike") < k, F.col("_alike"))).over(Window.partitionBy("age_group", "gender"))
+    return (sizes.withColumn("_hidden", hidden).filter((F.col("_alike") >= k) | (F.col("_hidden") >= k))
+            .select("age_group", "gender", "station", F.when(F.col("_alike") >= k, F.col("station")).otherwise("*").alias("_released")))
 
 
 def research_extract(spark: SparkSession, base: str, secret: str = "test-only", k: int = 10) -> DataFrame:
@@ -96,16 +102,19 @@ def research_extract(spark: SparkSession, base: str, secret: str = "test-only",
     these are left out.
     """
     c = Campaign(spark, base)
+    first = (frames.doses(c).filter("location IS NOT NULL").groupBy(F.col("patientssno").alias("patient"))
+             .agg(F.min(F.struct("date", "location"))["location"].alias("station")))
+    # Few groups of people, so their stations are looked up in every task.
+    stations = small_side(cut(released_stations(people(c).join(first, "patient", "left"), k)), max_rows=1_000_000).toDF("_age_group", "_gender", "_station", "_released")
     doses = (patient_dose_sequence(spark, base).groupBy(F.col("patientssno").alias("patient"))
              .agg(F.sort_array(F.collect_list(F.struct("dose_number", "location", "vaccine_type"))).alias("_doses")))
-    found = c["diagnosis"].groupBy("patient").agg(F.array_sort(F.collect_set("symptom")).alias("symptoms"))
+    found = c["diagnosis"].select("patient", "symptom").repartition("patient").groupBy("patient").agg(F.array_sort(F.collect_set("symptom")).alias("symptoms"))
     empty = F.array().cast("array<string>")
     everyone = people(c).join(doses, "patient", "left").join(found, "patient", "left").select(
         F.sha2(F.concat(F.lit(secret), "patient"), 256).alias("person"), "age_group", "gender", F.get("_doses", F.lit(0))["location"].alias("station"),
         F.coalesce(F.transform("_doses", lambda d: d["vaccine_type"]), empty).alias("vaccines"), F.coalesce("symptoms", empty).alias("symptoms"))
-    counted = _shared_by(everyone, ["age_group", "gender", "station"], "_alike")
-    hidden = _shared_by(counted.filter(F.col("_alike") < k).withColumn("station", F.lit("*")), ["age_group", "gender"], "_still").filter(F.col("_still") >= k)
-    return counted.filter(F.col("_alike") >= k).select(*everyone.columns).unionByName(hidden.select(*everyone.columns))
+    alike = reduce(lambda a, b: a & b, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in ("age_group", "gender", "station")])
+    return everyone.join(stations, alike).withColumn("station", F.col("_released")).select(*everyone.columns)
 
 
 RESEARCH_EXTRACT_SQL = f"""
