@@ -11,6 +11,10 @@ def test_matches_sql(spark, request, scale, job, sql):
     assert_matches_sql(job(spark, base), base, sql)
 
 
+def test_signals_read_the_tables_once(spark, small):
+    assert not research.symptom_signals(spark, small).inputFiles()
+
+
 def test_rare_groups_lose_their_station(spark):
     groups = {("20-39", "F", "North"): 3, ("20-39", "F", None): 1, ("20-39", "F", "South"): 1, ("60+", None, "North"): 1, ("60+", None, "South"): 2}
     people = spark.createDataFrame([g for g, n in groups.items() for _ in range(n)], "age_group string, gender string, station string")

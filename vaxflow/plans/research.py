@@ -43,14 +43,19 @@ def symptom_signals(spark: SparkSession, base: str, risk_days: int = 28) -> Data
              .select(F.col("patientssno").alias("patient"), "vaccine_type", F.greatest("date", first).alias("_from"),
                      F.least(F.date_add("date", risk_days - 1), F.date_sub(following, 1), last).alias("_to")).filter("_from <= _to"))
     taken = (bands.join(spans, "patient").groupBy("band", F.col("vaccine_type").alias("type"))
-             .agg(F.sum(F.datediff("_to", "_from") + 1).alias("days")))
-    all_days = bands.groupBy("band").agg((F.count(F.lit(1)) * (F.datediff(last, first) + 1)).alias("_all"))
-    free = (all_days.join(taken.groupBy("band").agg(F.sum("days").alias("_taken")), "band", "left")
-            .select("band", (F.col("_all") - F.coalesce("_taken", F.lit(0))).alias("free_days")))
-    cases = (frames.diagnoses(c).filter(F.col("date").between(first, last)).select("patient", "symptom", "date").distinct().join(bands, "patient"))
+             .agg(F.sum(F.datediff("_to", "_from") + 1).alias("n")))
+    all_days = bands.groupBy("band").agg((F.count(F.lit(1)) * (F.datediff(last, first) + 1)).alias("n"))
+    cases = (frames.diagnoses(c).filter(F.col("date").between(first, last)).select("patient", "symptom", "date")
+             .repartition("patient").distinct().join(bands, "patient"))
     counted = (cases.alias("c").join(spans.alias("s"), (F.col("c.patient") == F.col("s.patient")) & F.col("c.date").between(F.col("_from"), F.col("_to")), "left")
                .groupBy("symptom", "band", F.col("vaccine_type").alias("type"), F.col("_from").isNull().alias("free")).agg(F.count(F.lit(1)).alias("n")))
-    counted = small_side(counted)
+    # One job counts all three, so people and doses are read and sorted by patient once.
+    counts = cut(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        df.withColumn("of", F.lit(name)) for name, df in (("taken", taken), ("all_days", all_days), ("cases", counted))]))
+    taken, all_days, counted = (counts.filter(F.col("of") == name) for name in ("taken", "all_days", "cases"))
+    taken, all_days = taken.select("band", "type", F.col("n").alias("days")), all_days.select("band", F.col("n").alias("_all"))
+    free = (all_days.join(taken.groupBy("band").agg(F.sum("days").alias("_taken")), "band", "left")
+            .select("band", (F.col("_all") - F.coalesce("_taken", F.lit(0))).alias("free_days")))
     rates = (counted.filter("free").join(free, "band").select("symptom", "band", F.try_divide("n", "free_days").alias("rate")))
     expected = (taken.filter("type IS NOT NULL").join(rates, "band").groupBy("type", "symptom").agg(F.sum(F.col("days") * F.col("rate")).alias("expected")))
     observed = counted.filter("type IS NOT NULL").groupBy("type", "symptom").agg(F.sum("n").alias("observed"))
