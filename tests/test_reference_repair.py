@@ -11,7 +11,7 @@ import pytest
 from tests.conftest import canonical, duckdb_rows
 from vaxflow.plans import load, quality
 from vaxflow.plans.keyed_load import parents_first
-from vaxflow.plans.reference_repair import reference_repair
+from vaxflow.plans.reference_repair import one_character_apart, reference_repair
 from vaxflow.schema import FOREIGN_KEYS, RAW_SCHEMAS, RAW_TABLES
 from vaxflow.sources.raw import RawSchemaError, read_raw
 
@@ -122,3 +122,13 @@ def test_an_earlier_folder_is_not_replaced(spark, repaired):
         reference_repair(spark, base, out)
     with pytest.raises(RawSchemaError):
         reference_repair(spark, tempfile.mkdtemp(prefix="nothing-"))
+
+
+def test_codes_one_character_apart(spark):
+    """Codes made up for the test; only unknown ones are listed once per character."""
+    def codes(*texts):
+        return spark.createDataFrame([((t,),) for t in texts], "value struct<part0: string>")
+
+    found = one_character_apart(codes("abc", "äbc", "xyz", "ab", ""), codes("abd", "abc", "xbc", "abc", "ayz", "abcd", ""))
+    assert {(r.value.part0, r.near.part0) for r in found.collect()} == {
+        ("abc", "abd"), ("abc", "xbc"), ("äbc", "abc"), ("äbc", "xbc"), ("xyz", "ayz")}

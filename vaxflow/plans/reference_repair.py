@@ -6,10 +6,10 @@ parent row, for the one parent it can mean: the same text in other letter case
 or with spaces around it, or, for codes of people, a text of the same length
 that differs in one character.  If several fit, the value stays as it is.
 
-Codes one character apart are found with an equality join: each code is listed
-once for each of its characters, with that character left out.  Codes that
-agree on such an entry differ in that place alone, so an entry is shared by no
-more codes than there are characters, however many people there are.
+Codes one character apart are found with an equality join: an unknown code is
+listed with each of its characters replaced by every other one that people's
+codes have in that place.  So the search grows with the unknown codes, and the
+people are looked through once, however many there are.
 """
 
 from __future__ import annotations
@@ -51,12 +51,22 @@ def _only(value: str) -> Column:
     return F.when(F.min(value) == F.max(value), F.min(value))
 
 
-def _one_left_out(df: DataFrame, name: str) -> DataFrame:
-    """Each code once for each of its characters, with that character left out."""
+def _characters(df: DataFrame, name: str) -> DataFrame:
+    """Each code's characters, called ``name``, with their places ``at`` from 1."""
     code = F.col("value")["part0"]
-    entries = F.transform(F.sequence(F.lit(1), F.length(code)), lambda i: F.concat(
-        i.cast("string"), F.lit(":"), F.substring(code, F.lit(1), i - 1), F.substring(code, i + 1, F.length(code))))
-    return df.filter(F.length(code) > 0).withColumn("entries", entries).select(F.col("value").alias(name), F.explode("entries").alias("entry"))
+    places = df.filter(F.length(code) > 0).select("value", F.explode(F.sequence(F.lit(1), F.length(code))).alias("at"))
+    return places.withColumn(name, F.substring(code, F.col("at"), F.lit(1)))
+
+
+def one_character_apart(unknown: DataFrame, known: DataFrame) -> DataFrame:
+    """Each unknown code (``value``) with the known codes ``near`` it: those of
+    the same length that differ in exactly one character."""
+    used = cut(_characters(known, "other").select("at", "other").distinct())
+    code, at = F.col("value")["part0"], F.col("at")
+    changed = F.concat(F.substring(code, F.lit(1), at - 1), F.col("other"), F.substring(code, at + 1, F.length(code)))
+    tried = (_characters(unknown, "own").join(small_side(used), "at").filter(F.col("own") != F.col("other"))
+             .select("value", F.struct(changed.alias("part0")).alias("near")))
+    return known.select(F.col("value").alias("near")).join(small_side(tried), "near").select("value", "near")
 
 
 def find_repairs(child: DataFrame, columns: tuple[str, ...], parent: DataFrame, parent_columns: tuple[str, ...],
@@ -67,7 +77,7 @@ def find_repairs(child: DataFrame, columns: tuple[str, ...], parent: DataFrame,
     is NULL unless exactly one parent value fits.  ``people`` also lets codes
     that differ in one character fit, where no other spelling does.
     """
-    known = _values(parent, parent_columns).distinct()
+    known = _values(parent, parent_columns)
     unknown = _values(child, columns).groupBy("value").agg(F.count(F.lit(1)).alias("rows")).join(known, "value", "left_anti")
     unknown = cut(unknown.withColumn("loose", _loose(unknown)))
     if unknown.isEmpty():
@@ -77,8 +87,7 @@ def find_repairs(child: DataFrame, columns: tuple[str, ...], parent: DataFrame,
                  .groupBy("loose").agg(_only("value").alias("repaired"), F.lit(True).alias("spelled")))
     found = cut(unknown.join(spellings, "loose", "left").drop("loose"))
     if people:
-        searched = small_side(_one_left_out(found.filter("spelled IS NULL"), "value"))
-        near = (_one_left_out(known, "near").join(searched, "entry").groupBy("value").agg(_only("near").alias("near")))
+        near = one_character_apart(found.filter("spelled IS NULL").select("value"), known).groupBy("value").agg(_only("near").alias("near"))
         found = cut(found.join(near, "value", "left").withColumn("repaired", F.coalesce("repaired", "near")))
     return found.select("value", "repaired", "rows")
 
