@@ -3,7 +3,8 @@ record checks, run over the raw tables before (or instead of) a load.
 
 The reference audit counts rows per value, part by part, so a hot value (the hub
 station) becomes one row before anything is shuffled.  Keys hardly ever repeat,
-so the key audit sorts them instead of keeping a counter for each.
+so the key audit sorts them instead of keeping a counter for each.  Both deal out
+large tables by rows, so a task needs no more memory when the tables grow.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from vaxflow.sources.raw import Campaign, read_raw
 from vaxflow.sources.tables import SavedTables
 
 
+# Rows of a large table that one task of an audit gets, on average.
+ROWS_PER_TASK = 1_000_000
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -35,6 +40,14 @@ def _key_value(df: DataFrame, cols: tuple[str, ...]) -> F.Column:
 
 # -- key audits -------------------------------------------------------------------------
 
+def _dealt(df: DataFrame, cols: tuple[str, ...], rows: int) -> DataFrame:
+    """The ``rows`` rows of ``df`` with equal values of ``cols`` in one partition.
+
+    The number of partitions follows the rows.  Spark's own choice follows the
+    compressed size, and sorting or counting takes many times that in memory."""
+    return df.repartition(rows // ROWS_PER_TASK + 1, *cols)
+
+
 def primary_key_audit(spark: SparkSession, base: str) -> DataFrame:
     """Key values that have a NULL part or occur in two or more rows, per raw
     table with an inferred key.  ``key_value`` joins the parts with '|'
@@ -46,7 +59,7 @@ def primary_key_audit(spark: SparkSession, base: str) -> DataFrame:
         any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
         # Sorted by a number first, so hardly any texts are compared.
         same_key = Window.partitionBy(F.xxhash64(*key), *key)
-        found = (df.select(*key).repartition(*key).withColumn("_rows", F.count(F.lit(1)).over(same_key))
+        found = (_dealt(df.select(*key), key, df.count()).withColumn("_rows", F.count(F.lit(1)).over(same_key))
                  .filter(any_null | (F.col("_rows") >= 2)))
         groups = found.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
         parts.append(groups.select(F.lit(table).alias("table"), _key_value(df, key).alias("key_value"), "rows"))
@@ -80,15 +93,21 @@ def foreign_key_audit(spark: SparkSession, base: str) -> DataFrame:
     Values with a NULL part are never orphans.
 
     Child and parent rows are counted together, so a task keeps one counter per
-    value instead of sorting both tables' values for a join."""
+    value instead of sorting both tables' values for a join.  Values of a large
+    parent table hardly repeat within a part of a file, so their rows are dealt
+    out before they are counted."""
     c = Campaign(spark, base)
+    rows = {table: c[table].count() for table in RAW_TABLES}
     parts = []
     for child, ccols, parent, pcols in FOREIGN_KEYS:
         ch = c[child]
         present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in ccols])
         held = ch.filter(present).select(*ccols, F.lit(1).alias("_held"))
         known = c[parent].select(*[F.col(p).alias(k) for p, k in zip(pcols, ccols)], F.lit(None).cast("int").alias("_held"))
-        orphans = (held.unionByName(known).groupBy(*ccols)
+        values = held.unionByName(known)
+        if rows[parent] > ROWS_PER_TASK:
+            values = _dealt(values, ccols, rows[child] + rows[parent])
+        orphans = (values.groupBy(*ccols)
                    .agg(F.count("_held").alias("rows"), F.count(F.lit(1)).alias("_all")).filter(F.col("rows") == F.col("_all")))
         parts.append(orphans.select(F.lit(reference_name(child, ccols)).alias("reference"),
                                     _key_value(ch, ccols).alias("value"), "rows"))
