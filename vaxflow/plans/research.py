research_extract: move doses twice instead of three times

Symptom: releasing the records shuffled six times the size of the tables it read; each dose moved to its patient, then to its event for the vaccine type, then back to its patient.
Evidence: on tables ten times sf0.1 (0.09 GB) it shuffled 568 MB in 11 exchanges with 62 CPU seconds; date and station travelled twice in every row, because double entries were found by comparing a struct of both.
Fix: vaccine types are looked up before the doses are numbered, so the lists per patient need no further shuffle or grouping; double entries are compared column by column, which also slims patient_dose_sequence and symptom_signals (not measured).
Effect: at 1 GB of input CPU 1025 -> 871 s, shuffle 6.14 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 403 -> 404 MB; at 6 GB of input CPU 4508 -> 4542 s, shuffle 38.59 -> 24.07 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 6.01 GB, longest task 24 -> 34 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1166 -> 1018 s, shuffle 5.96 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 403 -> 404 MB.

@@ -111,13 +111,19 @@ def research_extract(spark: SparkSession, base: str, secret: str = "test-only",
              .agg(F.min(F.struct("date", "location"))["location"].alias("station")))
     # Few groups of people, so their stations are looked up in every task.
     stations = small_side(cut(released_stations(people(c).join(first, "patient", "left"), k)), max_rows=1_000_000).toDF("_age_group", "_gender", "_station", "_released")
-    doses = (patient_dose_sequence(spark, base).groupBy(F.col("patientssno").alias("patient"))
-             .agg(F.sort_array(F.collect_list(F.struct("dose_number", "location", "vaccine_type"))).alias("_doses")))
-    found = c["diagnosis"].select("patient", "symptom").repartition("patient").groupBy("patient").agg(F.array_sort(F.collect_set("symptom")).alias("symptoms"))
+    # A person's rows lie together, sorted, and the first one takes the list of all.  Grouping would sort them again.
+    everything = Window.unboundedPreceding, Window.unboundedFollowing
+    course = Window.partitionBy("patientssno").orderBy("date", "location").rowsBetween(*everything)
+    doses = (patient_dose_sequence(spark, base, by_patient=True)
+             .withColumn("_doses", F.collect_list(F.struct("vaccine_type")).over(course)).filter("dose_number = 1")
+             .select(F.col("patientssno").alias("patient"), F.col("location").alias("station"), F.col("_doses.vaccine_type").alias("vaccines")))
+    in_order = Window.partitionBy("patient").orderBy("symptom")
+    found = (c["diagnosis"].select("patient", F.collect_set("symptom").over(in_order.rowsBetween(*everything)).alias("_found"), F.row_number().over(in_order).alias("_n"))
+             .filter("_n = 1").select("patient", F.array_sort("_found").alias("symptoms")))
     empty = F.array().cast("array<string>")
     everyone = people(c).join(doses, "patient", "left").join(found, "patient", "left").select(
-        F.sha2(F.concat(F.lit(secret), "patient"), 256).alias("person"), "age_group", "gender", F.get("_doses", F.lit(0))["location"].alias("station"),
-        F.coalesce(F.transform("_doses", lambda d: d["vaccine_type"]), empty).alias("vaccines"), F.coalesce("symptoms", empty).alias("symptoms"))
+        F.sha2(F.concat(F.lit(secret), "patient"), 256).alias("person"), "age_group", "gender", "station",
+        F.coalesce("vaccines", empty).alias("vaccines"), F.coalesce("symptoms", empty).alias("symptoms"))
     alike = reduce(lambda a, b: a & b, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in ("age_group", "gender", "station")])
     return everyone.join(stations, alike).withColumn("station", F.col("_released")).select(*everyone.columns)
 
